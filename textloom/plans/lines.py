@@ -224,3 +224,20 @@ toks AS (
 flat AS (SELECT file_id, line_idx, unnest(range(len(ts)))::INT AS tok_idx, unnest(ts) AS token FROM toks)
 SELECT file_id, line_idx, tok_idx, token, regexp_full_match(token, '\p{Nd}+') AS is_marker FROM flat
 """
+
+LOWERCASE_LINES_SQL = CORPUS_SQL + "SELECT file_id, line_idx, lower_line AS lower FROM lowered"
+
+EXPLODE_SPACE_PIECES_SQL = CORPUS_SQL + """,
+sp AS (SELECT file_id, line_idx, string_split(lower_line, ' ') AS ps FROM lowered)
+SELECT file_id, line_idx, unnest(range(len(ps)))::INT AS piece_idx, unnest(ps) AS piece FROM sp
+"""
+
+STRIP_NONWORD_SQL = CORPUS_SQL + r"""
+SELECT file_id, line_idx, list_transform(regexp_extract_all(line, '[^\s\p{Z}\x0B\x1C-\x1F\x85]+'),
+         lambda t: regexp_replace(t, '[^\p{L}\p{N}_]+', '', 'g')) AS words FROM lines
+"""
+
+KEEP_WORD_TOKENS_SQL = CORPUS_SQL + r"""
+SELECT file_id, line_idx, list_filter(regexp_extract_all(line, '[^\s\p{Z}\x0B\x1C-\x1F\x85]+'),
+         lambda t: regexp_matches(t, '^[\p{L}\p{N}_]')) AS tokens FROM lines
+"""

@@ -318,3 +318,140 @@ counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word),
 ranked AS (SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS r FROM counts)
 SELECT k::INT AS k, r::INT AS rank, word, n FROM ranked, (VALUES (20), (10)) ks(k) WHERE r <= k
 """
+
+_LABELLED_WORDS_SQL = CORPUS_SQL + """,
+lw AS (
+  SELECT c.file_id, unnest(c.clean[2:]) AS word FROM cleaned c
+  WHERE len(c.clean) > 0 AND c.file_id IN (SELECT file_id FROM labelled)),
+lcounts AS (SELECT word, count(*)::BIGINT AS n FROM lw GROUP BY word)
+"""
+
+LABELLED_WORD_COUNTS_SQL = _LABELLED_WORDS_SQL + "SELECT word, n FROM lcounts"
+
+TOP_WORDS_LABELLED_SQL = _LABELLED_WORDS_SQL + """,
+ranked AS (SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS r FROM lcounts)
+SELECT k::INT AS k, r::INT AS rank, word, n FROM ranked, (VALUES (20), (10)) ks(k) WHERE r <= k
+"""
+
+RANK_LABELLED_WORDS_SQL = _LABELLED_WORDS_SQL + (
+    "SELECT word, n, row_number() OVER (ORDER BY n DESC, word)::BIGINT AS rank FROM lcounts")
+
+RANK_ALL_WORDS_SQL = CORPUS_SQL + """,
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word)
+SELECT word, n, row_number() OVER (ORDER BY n DESC, word)::BIGINT AS rank FROM counts
+"""
+
+_FILE_COUNTS_SQL = CORPUS_SQL + """,
+fc AS (SELECT file_id, word, count(*)::BIGINT AS n FROM words GROUP BY file_id, word)
+"""
+
+WORD_COUNTS_PER_FILE_SQL = _FILE_COUNTS_SQL + "SELECT file_id, word, n FROM fc"
+
+TOP_K_WORDS_PER_FILE_SQL = _FILE_COUNTS_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY n DESC, word) AS rank FROM fc)
+SELECT file_id, rank::INT AS rank, word, n FROM r WHERE rank <= 10
+"""
+
+DOCUMENT_FREQUENCY_SQL = _FILE_COUNTS_SQL + "SELECT word, count(*)::BIGINT AS df FROM fc GROUP BY word"
+
+_TF_IDF_SQL = _FILE_COUNTS_SQL + """,
+tot AS (SELECT file_id, sum(n) AS total FROM fc GROUP BY file_id),
+dfs AS (SELECT word, count(*) AS df FROM fc GROUP BY word),
+nf AS (SELECT count(*) AS nfiles FROM tot),
+scores AS (
+  SELECT fc.file_id, fc.word, fc.n / tot.total AS tf, ln(nf.nfiles / dfs.df) AS idf,
+         (fc.n / tot.total) * ln(nf.nfiles / dfs.df) AS tf_idf
+  FROM fc JOIN tot USING (file_id) JOIN dfs USING (word), nf)
+"""
+
+TF_IDF_SCORES_SQL = _TF_IDF_SQL + "SELECT file_id, word, tf, idf, tf_idf FROM scores"
+
+TOP_TFIDF_TERMS_PER_FILE_SQL = _TF_IDF_SQL + r""",
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY tf_idf DESC, word) AS rank FROM scores
+  WHERE tf_idf > 0 AND NOT regexp_full_match(word, '\p{Nd}+'))
+SELECT file_id, rank::INT AS rank, word, tf_idf FROM r WHERE rank <= 5
+"""
+
+WORD_COUNTS_BY_LANGUAGE_SQL = _FILE_COUNTS_SQL + r""",
+langs AS (
+  SELECT file_id, nullif(lower(regexp_replace(lang, '^[\s\p{Z}\x0B\x1C-\x1F\x85]+|[\s\p{Z}\x0B\x1C-\x1F\x85]+$', '', 'g')), '') AS lang
+  FROM text_files)
+SELECT l.lang, fc.word, sum(fc.n)::BIGINT AS n FROM fc LEFT JOIN langs l USING (file_id) GROUP BY ALL
+"""
+
+VOCABULARY_RICHNESS_PER_FILE_SQL = _FILE_COUNTS_SQL + """
+SELECT file_id, sum(n)::BIGINT AS n_tokens, count(*)::BIGINT AS n_types,
+       count(*) / sum(n) AS ttr, count(*) FILTER (WHERE n = 1)::BIGINT AS n_hapax
+FROM fc GROUP BY file_id
+"""
+
+TOP_WORDS_PER_GENRE_SQL = _FILE_COUNTS_SQL + """,
+g AS (
+  SELECT file_id, genre FROM (
+    SELECT file_id, genre, row_number() OVER (PARTITION BY file_id ORDER BY labelled_at DESC, genre) AS r
+    FROM doc_labels WHERE genre IS NOT NULL) WHERE r = 1),
+gc AS (SELECT g.genre, fc.word, sum(fc.n)::BIGINT AS n FROM fc JOIN g USING (file_id) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY n DESC, word) AS rank FROM gc)
+SELECT genre, rank::INT AS rank, word, n FROM r WHERE rank <= 20
+"""
+
+_DAILY_SQL = CORPUS_SQL + """,
+dc AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, word, count(*)::BIGINT AS n
+  FROM words GROUP BY ALL)
+"""
+
+DAILY_WORD_COUNTS_SQL = _DAILY_SQL + "SELECT day, word, n FROM dc"
+
+NEW_WORDS_BY_DAY_SQL = _DAILY_SQL + """
+SELECT word, min(day) AS first_day, arg_min(n, day) AS n_first_day FROM dc GROUP BY word
+"""
+
+WORD_RANK_SHIFT_SQL = _DAILY_SQL + """,
+p AS (
+  SELECT CASE WHEN day BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' THEN 'q1'
+              WHEN day BETWEEN DATE '2026-04-01' AND DATE '2026-06-30' THEN 'q2' END AS period,
+         word, n FROM dc),
+pc AS (SELECT period, word, sum(n)::BIGINT AS n FROM p WHERE period IS NOT NULL GROUP BY ALL),
+pr AS (SELECT *, row_number() OVER (PARTITION BY period ORDER BY n DESC, word)::BIGINT AS rank FROM pc),
+q1 AS (SELECT word, rank AS rank_q1, n AS n_q1 FROM pr WHERE period = 'q1'),
+q2 AS (SELECT word, rank AS rank_q2, n AS n_q2 FROM pr WHERE period = 'q2')
+SELECT word, rank_q1, n_q1, rank_q2, n_q2 FROM q1 FULL OUTER JOIN q2 USING (word)
+WHERE rank_q1 <= 100 OR rank_q2 <= 100
+"""
+
+HAPAX_WORDS_SQL = CORPUS_SQL + """
+SELECT word, min(file_id) AS file_id, min(line_idx) AS line_idx FROM words GROUP BY word HAVING count(*) = 1
+"""
+
+WORD_LENGTH_HISTOGRAM_SQL = CORPUS_SQL + """
+SELECT length(word)::INT AS length, count(*)::BIGINT AS n_tokens, count(DISTINCT word)::BIGINT AS n_words
+FROM words GROUP BY 1
+"""
+
+CHARACTER_FREQUENCY_SQL = CORPUS_SQL + """
+SELECT ch, count(*)::BIGINT AS n FROM (SELECT unnest(string_split(word, '')) AS ch FROM words) GROUP BY ch
+"""
+
+ZIPF_EXPONENT_SQL = CORPUS_SQL + """,
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word),
+r AS (SELECT ln(row_number() OVER (ORDER BY n DESC, word)) AS x, ln(n) AS y FROM counts)
+SELECT count(*)::BIGINT AS n_words, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       regr_r2(y, x) AS r2 FROM r
+"""
+
+STOPWORD_SHARE_PER_FILE_SQL = CORPUS_SQL + r""",
+lists AS (
+  SELECT DISTINCT list_name, w AS word FROM (
+    SELECT list_name, lower(regexp_replace(word, '^[\s\p{Z}\x0B\x1C-\x1F\x85]+|[\s\p{Z}\x0B\x1C-\x1F\x85]+$', '', 'g')) AS w
+    FROM stop_lists) WHERE w IS NOT NULL AND w <> ''),
+toks AS (SELECT file_id, unnest(toks) AS word FROM tokens),
+files AS (SELECT DISTINCT file_id FROM lines),
+ntok AS (SELECT f.file_id, count(t.word)::BIGINT AS n_tokens FROM files f LEFT JOIN toks t USING (file_id) GROUP BY 1),
+names AS (SELECT DISTINCT list_name FROM lists),
+hits AS (SELECT t.file_id, l.list_name, count(*)::BIGINT AS n_stop FROM toks t JOIN lists l USING (word) GROUP BY ALL)
+SELECT n.file_id, m.list_name, n.n_tokens, coalesce(h.n_stop, 0)::BIGINT AS n_stop,
+       CASE WHEN n.n_tokens > 0 THEN coalesce(h.n_stop, 0) / n.n_tokens END AS share
+FROM ntok n CROSS JOIN names m LEFT JOIN hits h ON h.file_id = n.file_id AND h.list_name = m.list_name
+"""
