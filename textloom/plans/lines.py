@@ -165,14 +165,14 @@ def write_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_outputs(spark, path)
 
 
-def read_text_files(spark: SparkSession, data_dir: str, split_bytes: int | None = None) -> DataFrame:
+def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each file's lines as a UTF-8 text file named by its id and read the folder back."""
     from textloom.sources.textfiles import read_text_folder, write_text_files
 
     corpus = Corpus(spark, data_dir)
     path = corpus.new_dir("text_files")
     write_text_files(corpus.lines(), path)
-    return read_text_folder(spark, path, split_bytes=split_bytes)
+    return read_text_folder(spark, path)
 
 
 # Reference SQL (DuckDB) for the jobs above, over the corpus WITH-list.

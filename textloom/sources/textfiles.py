@@ -36,17 +36,14 @@ def write_text_files(lines: DataFrame, path: str) -> None:
     write_text_per_file(lines, path, order="line_idx", text="line")
 
 
-def read_text_folder(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read text files under ``path`` into ``file_id, line_idx, line``.
 
     ``file_id`` comes from the ``file_id=<id>`` folder of each file; a folder
-    may hold several part files, read in name order.  ``split_bytes`` sets the
-    read split size, so one file may be read by many tasks.
+    may hold several part files, read in name order.  Files larger than
+    ``spark.sql.files.maxPartitionBytes`` are read by several tasks.
     """
-    reader = spark.read.option("recursiveFileLookup", "false")
-    if split_bytes:
-        reader = reader.option("maxPartitionBytes", str(split_bytes))
-    raw = reader.text(path)
+    raw = spark.read.text(path)
     rows = raw.select(
         F.col("file_id").cast("long").alias("file_id"),
         F.col("_metadata.file_path").alias("_path"),
