@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["file_lines", "text_files", "file_changes", "doc_labels", "line_feed",
-          "lookups", "stop_lists"]
+          "lookups", "stop_lists", "documents"]
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

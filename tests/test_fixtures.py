@@ -97,3 +97,19 @@ def test_ingest_dirty_rows(spark, tmp_path):
     assert got == [(0, "a"), (1, "b"), (2, "c"), (3, ""), (4, "  \t "), (5, ""), (6, "x"), (7, ""), (8, "y")]
     pieces = lines.split_line_breaks(spark, folder).where("line_pos = 0 and revision = 2").orderBy("piece_idx")
     assert [r.line for r in pieces.collect()] == ["a", "b", "c"]
+
+
+def test_documents_with_spark_stop_list(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from textloom.operators.frequency import count_words
+    from textloom.plans.documents import document_words
+    from textloom.sources.stopwords import spark_english_stopwords
+
+    counts = count_words(document_words(spark, sf001, spark_english_stopwords()))
+    assert counts.count() == 86_426
+    assert counts.agg(F.sum("n")).collect()[0][0] == 334_103
+    top = counts.orderBy(F.col("n").desc(), "word").limit(10).collect()
+    assert [(r.word, r.n) for r in top] == [
+        ("de", 5120), ("|", 4807), ("la", 2767), ("der", 2645), ("en", 1896), ("die", 1325),
+        ("que", 1215), ("le", 1206), ("und", 1105), ("des", 1061)]

@@ -94,3 +94,9 @@ ODD_CASES = [c for c in CASES if c[0] in {
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_job_matches_reference_sql_on_odd_tables(spark, odd, name, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_document_word_counts_match_reference_sql(spark, sf001):
+    from textloom.plans import documents
+
+    assert_same(documents.document_word_counts(spark, sf001), documents.DOCUMENT_WORD_COUNTS_SQL, sf001)

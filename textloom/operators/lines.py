@@ -150,3 +150,15 @@ def number_lines(lines: DataFrame, survives: Column, keys: Sequence[str] = ("fil
     kept = lines.where(survives).withColumn("_zero", F.lit(0))
     out = running_counts(kept, list(keys), [order, "_zero"], {"line_no": F.lit(1)})
     return out.drop("_zero").withColumn("line_no", F.col("line_no").cast("long"))
+
+
+def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Lines of whole-text documents: ``doc_id, line_pos, line``.
+
+    Each text is cut at every terminator; a final terminator adds no empty
+    line, and a null text gives no lines.
+    """
+    return docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"),
+        F.posexplode(split_line_breaks(text_col)).alias("line_pos", "line"),
+    ).withColumn("line_pos", F.col("line_pos").cast("long"))
