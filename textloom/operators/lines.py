@@ -80,9 +80,8 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     that precede the row in ``order`` and have the counter set.
     """
     names = list(counters)
-    staged = df.withColumn("_bucket", F.floor(F.col(order[0]) / F.lit(bucket_width)))
-    for name, flag in counters.items():
-        staged = staged.withColumn(f"_flag_{name}", flag.cast("long"))
+    staged = df.select("*", F.floor(F.col(order[0]) / F.lit(bucket_width)).alias("_bucket"),
+                       *[flag.cast("long").alias(f"_flag_{n}") for n, flag in counters.items()])
 
     totals = staged.groupBy(*keys, "_bucket").agg(
         *[F.sum(f"_flag_{n}").alias(f"_total_{n}") for n in names])
@@ -94,11 +93,11 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     joined = staged.join(offsets, [*keys, "_bucket"])
-    out = joined
-    for n in names:
-        out = out.withColumn(
-            n, F.col(f"_offset_{n}") + F.sum(f"_flag_{n}").over(within) - F.col(f"_flag_{n}"))
-    return out.drop("_bucket", *[f"_flag_{n}" for n in names], *[f"_offset_{n}" for n in names])
+    helpers = {"_bucket", *[f"_flag_{n}" for n in names], *[f"_offset_{n}" for n in names]}
+    kept = [c for c in joined.columns if c not in helpers and c not in names]
+    counted = [(F.col(f"_offset_{n}") + F.sum(f"_flag_{n}").over(within) - F.col(f"_flag_{n}")).alias(n)
+               for n in names]
+    return joined.select(*kept, *counted)
 
 
 def number_pieces(pieces: DataFrame, keys: Sequence[str] = ("file_id",),

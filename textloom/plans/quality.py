@@ -24,8 +24,11 @@ _DIGITS, _ASCII_DIGITS = _decimal_digit_table()
 
 
 def decimal_value(token):
-    """The value of a marker token, reading each digit by its Unicode digit value."""
-    return F.translate(token, _DIGITS, _ASCII_DIGITS).cast("decimal(38,0)").cast("long")
+    """The value of a marker token, reading each digit by its Unicode digit value.
+
+    A label too large for a bigint gives null rather than an error.
+    """
+    return F.translate(token, _DIGITS, _ASCII_DIGITS).try_cast("long")
 
 
 def labelled_lines(corpus: Corpus) -> DataFrame:
