@@ -6,7 +6,7 @@ one version per batch id:
 
 * ``events``  - the first arrival of every event (also the seen-id state);
 * ``counts``  - running word counts;
-* ``index``   - postings per (stream_id, word);
+* ``index``   - each batch's postings per (stream_id, word), merged when read;
 * ``words``   - each word's earliest event;
 * ``wcounts`` - per-hour word counts of windows still open;
 * ``top`` / ``trend`` - results of windows, written once each window closes;
@@ -108,14 +108,14 @@ class FeedJob:
         self._write(merged, "counts", step)
 
     def _update_index(self, tokens: DataFrame, step: int) -> None:
+        """Append this batch's postings; the table is the merge of all batches' postings.
+
+        Writing only the batch keeps each batch's work proportional to the
+        batch, however large the index grows.
+        """
         fresh = tokens.where(~is_marker("word")).groupBy("stream_id", "word").agg(
-            F.collect_list("seq").alias("new"))
-        prev = self._read("index", step - 1, INDEX)
-        merged = prev.join(fresh, ["stream_id", "word"], "full_outer").select(
-            "stream_id", "word",
-            F.sort_array(F.concat(F.coalesce("postings", F.array().cast("array<bigint>")),
-                                  F.coalesce("new", F.array().cast("array<bigint>")))).alias("postings"))
-        self._write(merged, "index", step)
+            F.collect_list("seq").alias("postings"))
+        self._write(fresh, "index", step)
 
     def _update_words(self, tokens: DataFrame, step: int) -> None:
         fresh = tokens.where(~is_marker("word")).select(
@@ -203,7 +203,10 @@ class FeedJob:
         return self._read("counts", step, COUNTS).where(F.col("n") > 0)
 
     def index(self, step: int) -> DataFrame:
-        return self._read("index", step, INDEX)
+        """The index after ``step``: every batch's postings merged per (stream_id, word)."""
+        parts = self._read_before("index", step + 1, INDEX)
+        return parts.groupBy("stream_id", "word").agg(
+            F.sort_array(F.flatten(F.collect_list("postings"))).alias("postings"))
 
     def words(self, step: int) -> DataFrame:
         return self._read("words", step, WORDS)
