@@ -37,7 +37,7 @@ def rank_all_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, n, rank``: every word in descending frequency order, saved by rank."""
     corpus = Corpus(spark, data_dir)
     ranked = rank_words(count_words(corpus.clean_words(keep=())))
-    return corpus.save(ranked.repartitionByRange("rank"), "rank_all_words", order=["rank"])
+    return corpus.save(ranked, "rank_all_words", order=["rank"])
 
 
 def labelled_clean_lines(corpus: Corpus) -> DataFrame:
@@ -66,7 +66,7 @@ def rank_labelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, n, rank`` for labelled files, labels stripped, saved by rank."""
     corpus = Corpus(spark, data_dir)
     ranked = rank_words(count_words(labelled_words(corpus)))
-    return corpus.save(ranked.repartitionByRange("rank"), "rank_labelled_words", order=["rank"])
+    return corpus.save(ranked, "rank_labelled_words", order=["rank"])
 
 
 # --- per-file counts ---------------------------------------------------
