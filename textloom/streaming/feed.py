@@ -49,8 +49,11 @@ class FeedJob:
 
     def __init__(self, spark: SparkSession, root: str, stopwords: list[str],
                  outputs=ALL_OUTPUTS, late_hours: int = 1, top_k: int = 10,
-                 trend_min_n: int = 5, trend_ratio: int = 3):
+                 trend_min_n: int = 5, trend_ratio: int = 3, broadcast_batch_ids: bool = True):
         self.spark = spark
+        # A batch is bounded by the trigger (files per batch), so its event ids
+        # can be broadcast to filter the history scan without shuffling history.
+        self.broadcast_batch_ids = broadcast_batch_ids
         self.root = root
         self.stopwords = stopwords
         self.outputs = set(outputs)
@@ -84,7 +87,9 @@ class FeedJob:
         step = int(batch_id)
         firsts = batch.groupBy("event_id").agg(
             F.min_by(F.struct(*LINE_FEED.fieldNames()), "arrival_time").alias("e")).select("e.*")
-        seen = self._read_before("events", step, LINE_FEED).select("event_id")
+        ids = firsts.select("event_id")
+        seen = self._read_before("events", step, LINE_FEED).select("event_id").join(
+            F.broadcast(ids) if self.broadcast_batch_ids else ids, "event_id", "left_semi")
         new = firsts.join(seen, "event_id", "left_anti")
         self._write(new, "events", step)
         new = self.spark.read.schema(LINE_FEED).parquet(self._path("events", step))
