@@ -7,17 +7,34 @@ open at the end of input, and returns the job's result table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from textloom.plans.corpus import CORPUS_SQL, Corpus
 from textloom.streaming.feed import FeedJob, read_feed_stream
 
 
+def feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder to watch and the file pattern for the feed table of ``data_dir``.
+
+    The table may be one Parquet file or a folder of part files.
+    """
+    from textloom.sources.tables import LINE_FEED, table_path
+
+    path = table_path(data_dir, "line_feed")
+    files = spark.read.schema(LINE_FEED).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/line_feed.parquet"):
+        return os.path.dirname(path), "line_feed.parquet"
+    return path, "*.parquet"
+
+
 def run_feed(spark: SparkSession, data_dir: str, outputs) -> tuple[FeedJob, int]:
     """Stream the feed of ``data_dir`` through a new job folder; returns (job, last step)."""
     corpus = Corpus(spark, data_dir)
     job = FeedJob(spark, corpus.new_dir("feed"), corpus.stopwords, outputs=outputs)
-    step = job.run(read_feed_stream(spark, data_dir, file_glob="line_feed.parquet"))
+    folder, pattern = feed_location(spark, data_dir)
+    step = job.run(read_feed_stream(spark, folder, file_glob=pattern))
     job.finish(step)
     return job, step
 
