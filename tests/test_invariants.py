@@ -103,3 +103,13 @@ def test_word_count_laws(spark, sf001):
     t10 = [(r.rank, r.word) for r in sorted(top, key=lambda r: r.rank) if r.k == 10]
     assert t20[:10] == t10
     assert os.path.isdir(sf001)
+
+
+def test_number_lines_counts_only_surviving_rows(spark):
+    rows = [(1, i, f"w{i}" if i % 3 else "") for i in range(0, 200)] + [(2, 5, "x"), (2, 9, "")]
+    df = spark.createDataFrame(rows, "file_id long, line_idx long, line string").repartition(4)
+    got = L.number_lines(df, F.col("line") != "").collect()
+    by_key = {(r.file_id, r.line_idx): r.line_no for r in got}
+    kept = [i for i in range(200) if i % 3]
+    assert [by_key[(1, i)] for i in kept] == list(range(len(kept)))
+    assert by_key == {**{(1, i): n for n, i in enumerate(kept)}, (2, 5): 0}
