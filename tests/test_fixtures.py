@@ -113,3 +113,18 @@ def test_documents_with_spark_stop_list(spark, sf001):
     assert [(r.word, r.n) for r in top] == [
         ("de", 5120), ("|", 4807), ("la", 2767), ("der", 2645), ("en", 1896), ("die", 1325),
         ("que", 1215), ("le", 1206), ("und", 1105), ("des", 1061)]
+
+
+def test_numbered_text_as_labelled_file_gives_the_line_index(spark, plain_dir, tmp_path):
+    numbered = lines.write_numbered_clean_text(spark, plain_dir).orderBy("line_no").collect()
+    relabelled = write_corpus(spark, str(tmp_path / "relabelled"), {1: ("labelled", [r.text for r in numbered])})
+    marker = as_dict(index.build_marker_index(spark, relabelled), "word", "postings")
+    plain = as_dict(index.build_line_index(spark, plain_dir), "word", "postings")
+    assert marker == plain
+
+
+def test_clean_text_is_a_fixed_point(spark, plain_dir, tmp_path):
+    clean = lines.write_clean_text(spark, plain_dir).orderBy("line_no").collect()
+    again_dir = write_corpus(spark, str(tmp_path / "again"), {1: ("plain", [r.text for r in clean])})
+    again = lines.write_clean_text(spark, again_dir).orderBy("line_no").collect()
+    assert [(r.line_no, r.text) for r in again] == [(r.line_no, r.text) for r in clean]
