@@ -187,3 +187,15 @@ def test_daily_index_equals_full_index(spark, tmp_path):
 
     want = sorted(map(tuple, build_line_index(spark, folder).collect()))
     assert sorted(map(tuple, final.collect())) == want
+
+
+def test_change_merges_resume_after_a_stop(spark, sf001, tmp_path):
+    from tests.oracle import assert_same
+
+    corpus = Corpus(spark, sf001)
+    root = str(tmp_path / "upsert")
+    changes.upsert_index(corpus, root, max_steps=2)
+    assert_same(changes.upsert_index(corpus, root), changes.UPSERT_INDEX_SQL, sf001)
+    root = str(tmp_path / "counts")
+    changes.merge_counts(corpus, root, max_steps=3)
+    assert_same(changes.merge_counts(corpus, root), changes.MERGED_COUNTS_SQL, sf001)
