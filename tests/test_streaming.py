@@ -58,3 +58,21 @@ def test_batched_and_restarted_feed_matches_one_batch(spark, sf001, tmp_path):
     assert_same(job.trending(last), streams.STREAM_TRENDING_SQL, sf001)
     late = job.late_rows(last)
     assert late.where((F.unix_micros("arrival_time") - F.unix_micros("event_time")) <= 3_600_000_000).count() == 0
+
+
+def test_replayed_batch_leaves_the_same_state(spark, sf001, tmp_path):
+    corpus = Corpus(spark, sf001)
+    feed = read_table(spark, sf001, "line_feed")
+    cut = feed.select(F.expr("percentile_approx(unix_micros(arrival_time), 0.5)")).collect()[0][0]
+    first = feed.where(F.unix_micros("arrival_time") <= cut)
+    second = feed.where(F.unix_micros("arrival_time") > cut)
+    job = FeedJob(spark, str(tmp_path / "job"), corpus.stopwords)
+    job.process(first, 0)
+    job.process(first, 0)
+    job.process(second, 1)
+    job.process(second, 1)
+    job.finish(1)
+    assert_same(job.events(1), streams.STREAM_DEDUP_SQL, sf001)
+    assert_same(job.counts(1), streams.STREAM_WORD_COUNTS_SQL, sf001)
+    assert_same(job.index(1), streams.STREAM_INDEX_SQL, sf001)
+    assert_same(job.top_words(1), streams.STREAM_TOP_WORDS_SQL, sf001)
