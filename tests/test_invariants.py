@@ -102,6 +102,8 @@ def test_word_count_laws(spark, sf001):
     t20 = [(r.rank, r.word) for r in sorted(top, key=lambda r: r.rank) if r.k == 20]
     t10 = [(r.rank, r.word) for r in sorted(top, key=lambda r: r.rank) if r.k == 10]
     assert t20[:10] == t10
+    ranked = words.rank_all_words(spark, sf001).where("rank <= 20").orderBy("rank").collect()
+    assert [(r.rank, r.word) for r in ranked] == t20
     assert os.path.isdir(sf001)
 
 

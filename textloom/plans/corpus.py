@@ -16,7 +16,7 @@ from textloom.functions.text import lowercase, tokenize
 from textloom.operators import lines as L
 from textloom.session import new_work_dir
 from textloom.sources.stopwords import load_stopwords
-from textloom.sources.tables import file_layouts, labelled_file_ids, read_table
+from textloom.sources.tables import file_layouts, labelled_file_ids, read_table, write_table
 
 
 class Corpus:
@@ -85,13 +85,7 @@ class Corpus:
 
     def save(self, df: DataFrame, name: str, order=None, partition_by=None) -> DataFrame:
         """Write ``df`` as a Parquet table under a new work folder and read it back."""
-        path = self.new_dir(name)
-        out = df.sortWithinPartitions(*order) if order else df
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return write_table(df, self.new_dir(name), order=order, partition_by=partition_by)
 
 
 # SQL (DuckDB dialect) stating what the lines table and the clean tokens are,

@@ -116,3 +116,17 @@ def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of files registered with the labelled layout."""
     return file_layouts(spark, data_dir).where(F.col("layout") == "labelled").select("file_id")
+
+
+def write_table(df: DataFrame, path: str, order=None, partition_by=None) -> DataFrame:
+    """Write a result as Parquet at ``path`` (replacing earlier output) and read it back.
+
+    With ``order`` each written part file is sorted; with ``partition_by`` the
+    table is split into one folder per value.
+    """
+    out = df.sortWithinPartitions(*order) if order else df
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
