@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,14 +39,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is read as is.
-    Only when it is unset (a local session) is a fresh local folder created
-    and registered, so ``DataFrame.checkpoint()`` works too.
+    On a cluster this setting must point at shared storage; if it is unset
+    there, an error is raised, because executors would write to their own
+    disks.  In a local session a fresh local folder is created and
+    registered instead, so ``DataFrame.checkpoint()`` works too.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder (master is {master})")
         root = tempfile.mkdtemp(prefix="textloom-")
         spark.sparkContext.setCheckpointDir(root)
     return root
