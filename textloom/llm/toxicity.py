@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,10 +163,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, in
     return pa.concat_arrays(texts), np.array(toxic), np.array(weight)
 
 
-def _scored(model: Broadcast):
+def _scored(model: Broadcast, text_col: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, words in sliced_words(batch["text"], LETTERS_AND_DIGITS, lower=True):
+            texts = pc.struct_field(batch["row"], text_col)
+            for at, words in sliced_words(texts, LETTERS_AND_DIGITS, lower=True):
                 n = len(words.first) - 1
                 chances = model.value.word_chances(words)
                 scores = model.value.score(model.value.evidence(words, chances))
@@ -192,17 +194,16 @@ def _spans(words: Words, toxic: np.ndarray) -> pa.Array:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``row, score, spans`` for each input row.
 
-    ``row`` is the input row without its text, ``score`` from 0 to 1, and
-    ``spans`` the offending stretches as ``start, end`` in characters.  A null
-    or empty text has no spans and the lowest score.  Repeated rows are scored
-    each by itself; other columns play no part.
+    ``row`` is the whole input row, ``score`` from 0 to 1, and ``spans`` the
+    offending stretches as ``start, end`` in characters.  A null or empty text
+    has no spans and the lowest score.  Repeated rows are scored each by
+    itself; other columns play no part.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
-    rows = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = T.StructType().add("start", "long").add("end", "long")
-    schema = rows.select("row").schema.add("score", "double").add("spans", T.ArrayType(span))
-    return rows.mapInArrow(_scored(shared), schema)
+    schema = T.StructType(rows.schema.fields).add("score", "double").add("spans", T.ArrayType(span))
+    return rows.mapInArrow(_scored(shared, text_col), schema)
 
 
 def learnt_model(spark: SparkSession, data_dir: str, taught: Column | None = None) -> ToxicityModel:
@@ -221,6 +222,7 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = learnt_model(spark, data_dir, ~held_out)
-    scored = score_toxicity(documents(spark, data_dir).select("doc_id", "text"), model).select("row.doc_id", "score", "spans")
+    scored = score_toxicity(documents(spark, data_dir).select("doc_id", "text"), model).select(
+        "row.doc_id", "score", "spans")
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "spans")
