@@ -202,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     rows = docs.select(F.struct("*").alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = T.StructType().add("start", "long").add("end", "long")
-    schema = T.StructType(rows.schema.fields).add("score", "double").add("spans", T.ArrayType(span))
+    schema = T.StructType(list(rows.schema.fields)).add("score", "double").add("spans", T.ArrayType(span))
     return rows.mapInArrow(_scored(shared, text_col), schema)
 
 
