@@ -4,14 +4,16 @@ Each distinct set of word shingles is posted under its signature's coordinate
 and value pairs.  Two documents above the match threshold agree on most
 coordinates, so they also share one of the rarest ones; only those few are
 joined (a prefix filter), and a value that no other document has is never
-read again.  Documents on one posting list are first linked to the list's
-smallest member.  What is connected after that is skipped; only pairs between
+read again.  The documents on one posting list are first compared with the
+list's most typical member, then with other single members as long as that
+often finds links.  What is connected by then is skipped; only pairs between
 different groups are still compared.  Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -132,30 +134,30 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         "node", F.monotonically_increasing_id()), "shingle_sets")
 
     posts = kept_table(_prefix_posts(nodes), "postings")
-    member = F.struct("node", "n_shingles", *_SKETCH)
-    lists = posts.groupBy("place", "value").agg(F.min(member).alias("b"))
-    stars = posts.select("place", "value", member.alias("a")).join(lists, ["place", "value"]).where(
-        (F.col("a.node") != F.col("b.node")) & _may_match("a", "b", similarity)).select(
-        F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
     sets = _SetTable(texts, nodes, shingle_words, similarity_percent)
-    links = sets.confirmed(kept_table(stars, "star_pairs"))
-
-    groups = connected_components(links)
-    grouped = posts.join(groups, "node", "left").select(
-        "place", "value", F.coalesce("component", "node").alias("group"), member.alias("a"))
-    open_lists = grouped.groupBy("place", "value").agg(
-        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("place", "value")
-    still = grouped.join(open_lists, ["place", "value"])
-    others = still.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
-    rest = still.join(others, ["place", "value"]).where(
-        (F.col("group") != F.col("other")) & (F.col("a.node") > F.col("b.node")) & _may_match("a", "b", similarity)
-    ).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
-    more = sets.confirmed(kept_table(rest, "other_pairs"))
+    links, groups, turn = [], None, 0
+    while True:
+        lists = _open_lists(posts, groups)
+        leader = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "a.node")
+        leaders = lists.groupBy("place", "value").agg(
+            F.max(F.struct(leader.alias("rank"), "group", "a")).alias("top")).select(
+            "place", "value", F.col("top.group").alias("other"), F.col("top.a").alias("b"))
+        pairs = _candidates(lists.join(leaders, ["place", "value"]), similarity)
+        found = sets.confirmed(pairs)
+        links.append(found)
+        groups = kept_table(connected_components(reduce(DataFrame.union, links)), "groups")
+        turn += 1
+        if found.count() <= 0.1 * pairs.count():
+            break
+    lists = _open_lists(posts, groups)
+    others = lists.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
+    links.append(sets.confirmed(_candidates(
+        lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity)))
 
     equal = linkable.join(nodes.select(*same, "first_id"), same).select(
         F.col("doc_id").alias("src"), F.col("first_id").alias("dst")).where("src != dst")
     ids = nodes.select(F.col("node"), "first_id")
-    named = links.union(more).join(ids.toDF("src", "a"), "src").join(ids.toDF("dst", "b"), "dst").select(
+    named = reduce(DataFrame.union, links).join(ids.toDF("src", "a"), "src").join(ids.toDF("dst", "b"), "dst").select(
         F.col("a").alias("src"), F.col("b").alias("dst"))
     parts = connected_components(named.union(equal)).withColumnRenamed("node", "doc_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
@@ -165,41 +167,70 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
 
 
 def _prefix_posts(nodes: DataFrame) -> DataFrame:
-    """``place, value`` and the document's sketch for the shared coordinates that have to be joined.
+    """``place, value, weight, a`` for the shared coordinates that have to be joined.
 
     Of documents with ``MIN_POSTED_MATCHES`` equal coordinates, each holds one
     of them among its rarest ``POSTED - MIN_POSTED_MATCHES + 1``.  Values that
     one document has alone are its rarest, so the number of shared ones tells
-    how many of them still belong to that prefix.
+    how many of them still belong to that prefix.  ``weight`` adds up how many
+    documents share each coordinate; it is largest for the text that most
+    copies come from.  ``a`` is the document and its sketch.
     """
     posts = nodes.select("node", F.posexplode("posted").alias("place", "value"))
     shared = posts.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     per_node = posts.join(shared, ["place", "value"]).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("n", "place", "value"))).alias("shared"))
+        F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "place", "value"))).alias("shared"))
     prefix = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - (MIN_POSTED_MATCHES - 1), F.lit(0)))
-    return per_node.select("node", F.explode(prefix).alias("p")).select("node", "p.place", "p.value").join(
-        nodes.select("node", "n_shingles", *_SKETCH), "node")
+    return per_node.select("node", "weight", F.explode(prefix).alias("p")).join(nodes, "node").select(
+        "p.place", "p.value", "weight", F.struct("node", "n_shingles", *_SKETCH).alias("a"))
+
+
+def _open_lists(posts: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The posting lists whose documents are not all in one group yet, with each document's ``group``."""
+    if groups is None:
+        return posts.withColumn("group", F.col("a.node"))
+    grouped = posts.join(groups, F.col("a.node") == F.col("node"), "left").select(
+        *posts.columns, F.coalesce("component", "a.node").alias("group"))
+    split = grouped.groupBy("place", "value").agg(
+        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("place", "value")
+    return grouped.join(split, ["place", "value"])
+
+
+def _candidates(meetings: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``src, dst`` of documents that meet, belong to different groups and may match."""
+    pairs = meetings.where((F.col("group") != F.col("other")) & _may_match("a", "b", similarity)).select(
+        F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
+    return kept_table(pairs.distinct(), "candidate_pairs")
 
 
 class _SetTable:
-    """Full shingle sets of the documents that occur in candidate pairs."""
+    """Full shingle sets of the documents that occur in candidate pairs; each is made once."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int):
         self.texts, self.nodes, self.words, self.percent = texts, nodes, shingle_words, percent
+        self.sets: list[DataFrame] = []
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``src, dst`` whose sets overlap enough."""
         wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        for known in self.sets:
+            wanted = wanted.join(known.select("node"), "node", "left_anti")
+        wanted = kept_table(wanted, "wanted_sets")
+        if not self.sets or not wanted.isEmpty():
+            self.sets.append(self._made(wanted))
+        sets = reduce(DataFrame.union, self.sets)
+        both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
+        common = F.size(F.array_intersect("a", "b"))
+        union = F.size("a") + F.size("b") - common
+        return kept_table(both.where(common * 100 >= union * self.percent).select("src", "dst"), "near_pairs")
+
+    def _made(self, wanted: DataFrame) -> DataFrame:
         same = ["n_shingles", "set1", "set2"]
         named = self.nodes.select("node", F.col("first_id").alias("doc_id"), *same).join(wanted, "node")
         texts = self.texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi")
         full = texts.mapInArrow(_full_sets(self.words), f"{_SETS}, shingles array<long>")
-        sets = kept_table(full.join(named, ["doc_id", *same]).dropDuplicates(["node"]).select("node", "shingles"),
+        return kept_table(full.join(named, ["doc_id", *same]).dropDuplicates(["node"]).select("node", "shingles"),
                           "full_sets")
-        both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
-        common = F.size(F.array_intersect("a", "b"))
-        union = F.size("a") + F.size("b") - common
-        return kept_table(both.where(common * 100 >= union * self.percent).select("src", "dst"), "near_pairs")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

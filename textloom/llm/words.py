@@ -43,6 +43,14 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _power_table(base, max(2 * SLICE_BYTES, 1 << n.bit_length()))[:n]
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``starts[i]:stops[i]`` of a sequence of hashes."""
+    n = len(hashes) + 1
+    sums = np.zeros(n, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, n)[:-1], out=sums[1:])
+    return mixed((sums[stops] - sums[starts]) * _powers(_INVERSE, n)[starts])
+
+
 class Words:
     """The words of a run of texts: byte positions, and which text each belongs to.
 
