@@ -32,14 +32,12 @@ ROW_KEY = ["file_id", "revision", "line_pos"]
 def distinct_deliveries(rows: DataFrame) -> DataFrame:
     """One row per ``(file_id, revision, line_pos)``.
 
-    Copies of a row carry the same line; the earliest ``loaded_at`` is kept as
-    the row's load time.  The aggregate is combined map-side, so many copies
-    of one row never reach one task.
+    Copies of a row carry the same line, so the line can be part of the
+    grouping key, which keeps this a hash aggregate.  The earliest
+    ``loaded_at`` is kept as the row's load time.  The aggregate is combined
+    map-side, so many copies of one row never reach one task.
     """
-    return rows.groupBy(*ROW_KEY).agg(
-        F.min("line").alias("line"),
-        F.min("loaded_at").alias("loaded_at"),
-    )
+    return rows.groupBy(*ROW_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def latest_revisions(rows: DataFrame) -> DataFrame:

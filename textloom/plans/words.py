@@ -113,10 +113,14 @@ def tf_idf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tfidf_terms_per_file(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """``file_id, rank, word, tf_idf``: the k highest-scoring non-marker words per file."""
+    """``file_id, rank, word, tf_idf``: the k highest-scoring non-marker words per file.
+
+    Scores that differ by less than about 1e-12 of their size are ties, which
+    go to the word first in code-point order.
+    """
     scores = tf_idf_frame(Corpus(spark, data_dir))
     scores = scores.where((F.col("tf_idf") > 0) & ~is_marker("word"))
-    order = [F.col("tf_idf").desc(), F.col("word").asc()]
+    order = [F.round(F.log("tf_idf"), 12).desc(), F.col("word").asc()]
     return top_k_per_group(scores, ["file_id"], k, order).select("file_id", "rank", "word", "tf_idf")
 
 
@@ -249,7 +253,7 @@ def zipf_exponent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopword_share_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_id, list_name, n_tokens, n_stop, share`` for every stop list."""
+    """``file_id, list_name, n_tokens, n_stop, share`` for every stop list, also one without usable words."""
     from textloom.functions.text import lowercase, tokenize
     from textloom.sources.stopwords import stop_words_frame
 
@@ -261,7 +265,8 @@ def stopword_share_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = stop_words_frame(spark, data_dir)
     stop_hits = per_word.join(F.broadcast(lists), "word").groupBy("file_id", "list_name").agg(
         F.sum("n").alias("n_stop"))
-    names = sorted(r.list_name for r in lists.select("list_name").distinct().collect())
+    named = corpus.table("stop_lists").where("list_name is not null").select("list_name").distinct()
+    names = sorted(r.list_name for r in named.collect())
     grid = totals.select("file_id", "n_tokens",
                          F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"))
     out = grid.join(stop_hits, ["file_id", "list_name"], "left").fillna(0, ["n_stop"])

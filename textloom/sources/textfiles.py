@@ -39,14 +39,20 @@ def write_text_files(lines: DataFrame, path: str) -> None:
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read text files under ``path`` into ``file_id, line_idx, line``.
 
-    ``file_id`` comes from the ``file_id=<id>`` folder of each file; a folder
-    may hold several part files, read in name order.  Files larger than
+    ``file_id`` is the number that a file's name starts with, as in
+    ``7.txt``, or that of its ``file_id=<id>`` folder, which may hold several
+    part files in the order of their numbers.  Lines end at ``\\r\\n``,
+    ``\\r`` or ``\\n``.  Files larger than
     ``spark.sql.files.maxPartitionBytes`` are read by several tasks.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    file = F.col("_metadata.file_path")
+    folder_id = F.regexp_extract(file, r"/file_id=(\d+)/[^/]*$", 1)
+    part = F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1)
     rows = raw.select(
-        F.col("file_id").cast("long").alias("file_id"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.coalesce(F.nullif(folder_id, F.lit("")), F.nullif(F.regexp_extract(file, r"/(\d+)[^/]*$", 1), F.lit("")))
+        .cast("long").alias("file_id"),
+        F.concat(F.lpad(part, 20, "0"), file).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
