@@ -28,6 +28,9 @@ from textloom.llm.tables import documents, kept_table
 # Words whose ids a worker remembers before it starts afresh; bounds its memory, not the result.
 REMEMBERED_WORDS = 1_000_000
 
+# How the vocabulary marks a word's last token.
+WORD_END = "</w>"
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 # Punctuation that can be cut off a word without changing its ids; "<", ">" and "'" can belong to tokens.
 _EDGES = "".join(set(string.punctuation) - set("<>'")).encode()
@@ -37,7 +40,8 @@ class WordTokenizer:
     """Token ids of whole texts, from the ids of their words.
 
     The tokenizer drops white space and never joins tokens across it, so each
-    distinct word needs encoding only once.
+    distinct word needs encoding only once.  New words of letters are encoded
+    together and told apart by the tokens that end a word.
     """
 
     def __init__(self, definition: str):
@@ -45,6 +49,9 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._ids: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit numbers."""
@@ -58,20 +65,41 @@ class WordTokenizer:
             return b"".join([self._ids[w] for w in words])
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {w: self._parts(w) for w in words if w not in self._ids}
-        new = list({p for ps in parts.values() for p in ps if p not in self._ids})
-        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self._ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded, strict=True))
-        self._ids.update((w, b"".join([self._ids[p] for p in ps])) for w, ps in parts.items() if len(ps) > 1 or ps[0] != w)
-
-    @staticmethod
-    def _parts(word: bytes) -> list[bytes]:
-        """An ASCII word in lower case, without the punctuation around it; other words as they are."""
-        core = word.strip(_EDGES)
-        if not (core.isalpha() and core.isascii()):
-            return [word]
-        before, after = word[:word.index(core)], word[word.index(core) + len(core):]
-        return [p for p in (before, core.lower(), after) if p]
+        known, parts, letters, others = self._ids, {}, set(), set()
+        for word in words.difference(known):
+            core = word if word.isalpha() else word.strip(_EDGES)
+            if not _only_letters(core):
+                others.add(word)
+                continue
+            low = core.lower() if core.isascii() else core.decode().lower().encode()
+            letters.add(low)
+            if core is word or core == word:
+                parts[word] = (low,)
+            else:
+                before, after = word.split(core, 1)
+                parts[word] = (before, low, after)
+                others.update((before, after))
+        new = [w for w in letters if w not in known]
+        if new:
+            ids = np.array(self._encoded([b" ".join(new)])[0], "<u4")
+            stops = (np.flatnonzero(self._ends_word[ids]) * 4 + 4).tolist()
+            stream = ids.tobytes()
+            known.update((w, stream[a:b]) for w, a, b in zip(new, [0, *stops[:-1]], stops, strict=True))
+        rest = [w for w in others if w not in known]
+        known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(rest, self._encoded(rest), strict=True))
+        known.update((w, b"".join([known[p] for p in ps])) for w, ps in parts.items())
+
+    def _encoded(self, texts: list[bytes]) -> list[list[int]]:
+        found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [e.ids for e in found]
+
+
+def _only_letters(word: bytes) -> bool:
+    """Whether a word is of Latin letters that stay single letters in lower case, so one piece to the tokenizer."""
+    if word.isalpha() or word.isascii():
+        return word.isalpha()
+    text = word.decode()
+    return text.isalpha() and max(text) < "\u0180" and "\u0130" not in text
 
 
 @lru_cache(maxsize=2)
