@@ -33,6 +33,9 @@ MAX_MISMATCHES = 26
 _MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SETS = "doc_id long, n_shingles long, set1 long, set2 long"
 _SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
+# Bit b of these 512 says whether an odd number of the set's shingles fall on b.
+_PARITY = [f"parity{i}" for i in range(8)]
+_MARKS = [*_SKETCH, *_PARITY]
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +66,16 @@ def _set_columns(sets: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array(c.astype(np.int64)) for c in prints.reshape(-1, 3).T]
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """The parity bits of each set, one row of words per set."""
+    bits = np.zeros(len(sets) * len(_PARITY), np.uint64)
+    shingles = np.concatenate(sets)
+    word = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * len(_PARITY) + (
+        shingles >> np.uint64(6) & np.uint64(len(_PARITY) - 1)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (shingles & np.uint64(63)))
+    return bits.view(np.int64).reshape(-1, len(_PARITY))
+
+
 def _signed(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,8 +92,9 @@ def _signed(size: int):
                     np.arange(0, len(sets) * POSTED + 1, POSTED, dtype=np.int32),
                     pa.array(np.ascontiguousarray(values[:, :POSTED]).view(np.int32).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, len(sets)), *_set_columns(sets), *[pa.array(c) for c in sketch.T], posted],
-                    ["doc_id", "n_shingles", "set1", "set2", *_SKETCH, "posted"])
+                    [batch["doc_id"].slice(at, len(sets)), *_set_columns(sets),
+                     *[pa.array(c) for c in (*sketch.T, *_parities(sets).T)], posted],
+                    ["doc_id", "n_shingles", "set1", "set2", *_MARKS, "posted"])
     return sign
 
 
@@ -98,16 +112,24 @@ def _full_sets(size: int):
     return full
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether two sets' sizes and sketches (four bits a coordinate) allow a link."""
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sizes, parities and sketches (four bits a coordinate) allow a link.
+
+    Parities differ in at most as many bits as there are shingles in only one
+    of the sets, so sizes and parities never refuse a pair that is a link.
+    """
     differing = F.lit(0)
     for name in _SKETCH:
         x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
         differing = differing + F.bit_count(x)
-    small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (differing <= MAX_MISMATCHES) & (small >= F.lit(similarity) * large)
+    odd = F.lit(0)
+    for name in _PARITY:
+        odd = odd + F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    one, other = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    sizes = F.least(one, other) * 100 >= F.greatest(one, other) * percent
+    return sizes & (odd * (100 + percent) <= (one + other) * (100 - percent)) & (differing <= MAX_MISMATCHES)
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words: int = 4,
@@ -123,14 +145,13 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     identifier; such rows are kept.  Documents with equal sets are handled as
     one.  Other columns are ignored.
     """
-    similarity = similarity_percent / 100
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketch = ", ".join(f"{c} long" for c in _SKETCH)
-    signed = kept_table(texts.mapInArrow(_signed(shingle_words), f"{_SETS}, {sketch}, posted array<int>"), "signatures")
+    marks = ", ".join(f"{c} long" for c in _MARKS)
+    signed = kept_table(texts.mapInArrow(_signed(shingle_words), f"{_SETS}, {marks}, posted array<int>"), "signatures")
     same = ["n_shingles", "set1", "set2"]
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     nodes = kept_table(linkable.groupBy(*same).agg(
-        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in (*_SKETCH, "posted")]).withColumn(
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in (*_MARKS, "posted")]).withColumn(
         "node", F.monotonically_increasing_id()), "shingle_sets")
 
     posts = kept_table(_prefix_posts(nodes), "postings")
@@ -142,7 +163,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         leaders = lists.groupBy("place", "value").agg(
             F.max(F.struct(leader.alias("rank"), "group", "a")).alias("top")).select(
             "place", "value", F.col("top.group").alias("other"), F.col("top.a").alias("b"))
-        pairs = _candidates(lists.join(leaders, ["place", "value"]), similarity)
+        pairs = _candidates(lists.join(leaders, ["place", "value"]), similarity_percent)
         found = sets.confirmed(pairs)
         links.append(found)
         groups = kept_table(connected_components(reduce(DataFrame.union, links)), "groups")
@@ -152,7 +173,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     lists = _open_lists(posts, groups)
     others = lists.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
     links.append(sets.confirmed(_candidates(
-        lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity)))
+        lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity_percent)))
 
     equal = linkable.join(nodes.select(*same, "first_id"), same).select(
         F.col("doc_id").alias("src"), F.col("first_id").alias("dst")).where("src != dst")
@@ -174,7 +195,7 @@ def _prefix_posts(nodes: DataFrame) -> DataFrame:
     one document has alone are its rarest, so the number of shared ones tells
     how many of them still belong to that prefix.  ``weight`` adds up how many
     documents share each coordinate; it is largest for the text that most
-    copies come from.  ``a`` is the document and its sketch.
+    copies come from.  ``a`` is the document with its sketch and parities.
     """
     posts = nodes.select("node", F.posexplode("posted").alias("place", "value"))
     shared = posts.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -182,7 +203,7 @@ def _prefix_posts(nodes: DataFrame) -> DataFrame:
         F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "place", "value"))).alias("shared"))
     prefix = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - (MIN_POSTED_MATCHES - 1), F.lit(0)))
     return per_node.select("node", "weight", F.explode(prefix).alias("p")).join(nodes, "node").select(
-        "p.place", "p.value", "weight", F.struct("node", "n_shingles", *_SKETCH).alias("a"))
+        "p.place", "p.value", "weight", F.struct("node", "n_shingles", *_MARKS).alias("a"))
 
 
 def _open_lists(posts: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -196,9 +217,9 @@ def _open_lists(posts: DataFrame, groups: DataFrame | None) -> DataFrame:
     return grouped.join(split, ["place", "value"])
 
 
-def _candidates(meetings: DataFrame, similarity: float) -> DataFrame:
+def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``src, dst`` of documents that meet, belong to different groups and may match."""
-    pairs = meetings.where((F.col("group") != F.col("other")) & _may_match("a", "b", similarity)).select(
+    pairs = meetings.where((F.col("group") != F.col("other")) & _may_match("a", "b", percent)).select(
         F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
     return kept_table(pairs.distinct(), "candidate_pairs")
 
