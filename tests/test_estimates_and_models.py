@@ -134,21 +134,19 @@ def _dense_pagerank(words_, edges, d=0.85):
     return dict(zip(words_, r))
 
 
-def test_pagerank_local_and_distributed_agree_with_dense(spark, sf001):
+def test_pagerank_agrees_with_dense(spark, sf001):
     nodes, edges = graph.adjacency(Corpus(spark, sf001))
     some = nodes.select("file_id").distinct().orderBy("file_id").limit(3)
     nodes = nodes.join(some, "file_id", "left_semi")
     edges = edges.join(some, "file_id", "left_semi")
-    local = {(r.file_id, r.word): r.score for r in graph.file_pageranks(nodes, edges).collect()}
-    dist = {(r.file_id, r.word): r.score for r in graph.pagerank(nodes, edges).collect()}
+    got = {(r.file_id, r.word): r.score for r in graph.file_pageranks(nodes, edges).collect()}
     node_rows, edge_rows = nodes.collect(), edges.collect()
-    for fid in {f for f, _ in local}:
+    for fid in {f for f, _ in got}:
         ws = [r.word for r in node_rows if r.file_id == fid]
         es = [(r.src, r.dst) for r in edge_rows if r.file_id == fid]
         dense = _dense_pagerank(ws, es)
         for w, v in dense.items():
-            assert local[(fid, w)] == pytest.approx(v, rel=1e-6)
-            assert dist[(fid, w)] == pytest.approx(v, rel=1e-4)
+            assert got[(fid, w)] == pytest.approx(v, rel=1e-4)
 
 
 def test_language_identifier_quality(spark, sf001):

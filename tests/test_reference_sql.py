@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from textloom.plans import changes, index, lines, ngrams, quality, similarity, streams, words
+from textloom.plans import changes, index, lines, ngrams, quality, search, similarity, streams, words
 
 CASES = [
     ("ingest_file_lines", lines.ingest_file_lines, lines.LINES_SQL),
@@ -33,6 +33,10 @@ CASES = [
     ("lookup_postings", index.lookup_postings, index.LOOKUP_POSTINGS_SQL),
     ("lookup_all_terms", index.lookup_all_terms, index.LOOKUP_ALL_TERMS_SQL),
     ("phrase_lookup", index.phrase_lookup, index.PHRASE_LOOKUP_SQL),
+    ("index_size_by_file", index.index_size_by_file, index.INDEX_SIZE_SQL),
+    ("concordance", search.concordance, search.CONCORDANCE_SQL),
+    ("ranked_search", search.ranked_search, search.RANKED_SEARCH_SQL),
+    ("top_words_per_file_language", words.top_words_per_file_language, words.TOP_WORDS_PER_FILE_LANGUAGE_SQL),
     ("word_counts", words.word_counts, words.WORD_COUNTS_SQL),
     ("top_words_plain", words.top_words_plain, words.TOP_WORDS_PLAIN_SQL),
     ("rank_all_words", words.rank_all_words, words.RANK_ALL_WORDS_SQL),
@@ -71,6 +75,7 @@ CASES = [
     ("merge_word_counts_from_changes", changes.merge_word_counts_from_changes, changes.MERGED_COUNTS_SQL),
     ("resume_index_after_stop", changes.resume_index_after_stop, index.LINE_INDEX_SQL),
     ("stream_dedup_feed", streams.stream_dedup_feed, streams.STREAM_DEDUP_SQL),
+    ("stream_late_rows", streams.stream_late_rows, streams.STREAM_LATE_ROWS_SQL),
     ("stream_word_counts", streams.stream_word_counts, streams.STREAM_WORD_COUNTS_SQL),
     ("stream_inverted_index", streams.stream_inverted_index, streams.STREAM_INDEX_SQL),
     ("stream_new_words", streams.stream_new_words, streams.STREAM_NEW_WORDS_SQL),

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -76,3 +77,12 @@ def test_replayed_batch_leaves_the_same_state(spark, sf001, tmp_path):
     assert_same(job.counts(1), streams.STREAM_WORD_COUNTS_SQL, sf001)
     assert_same(job.index(1), streams.STREAM_INDEX_SQL, sf001)
     assert_same(job.top_words(1), streams.STREAM_TOP_WORDS_SQL, sf001)
+
+
+def test_batches_out_of_arrival_order_are_refused(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "line_feed")
+    cut = feed.select(F.expr("percentile_approx(unix_micros(arrival_time), 0.5)")).collect()[0][0]
+    job = FeedJob(spark, str(tmp_path / "job"), [], outputs=())
+    job.process(feed.where(F.unix_micros("arrival_time") > cut), 0)
+    with pytest.raises(ValueError, match="arrival_time"):
+        job.process(feed.where(F.unix_micros("arrival_time") <= cut), 1)

@@ -32,12 +32,12 @@ ROW_KEY = ["file_id", "revision", "line_pos"]
 def distinct_deliveries(rows: DataFrame) -> DataFrame:
     """One row per ``(file_id, revision, line_pos)``.
 
-    Copies of a row carry the same line, so the line can be part of the
-    grouping key, which keeps this a hash aggregate.  The earliest
-    ``loaded_at`` is kept as the row's load time.  The aggregate is combined
-    map-side, so many copies of one row never reach one task.
+    Of copies that differ, which should not occur, the smallest line counts,
+    so that positions stay unique.  The earliest ``loaded_at`` is kept as the
+    row's load time.  The aggregate is combined map-side, so many copies of
+    one row never reach one task.
     """
-    return rows.groupBy(*ROW_KEY, "line").agg(F.min("loaded_at").alias("loaded_at"))
+    return rows.groupBy(*ROW_KEY).agg(F.min("line").alias("line"), F.min("loaded_at").alias("loaded_at"))
 
 
 def latest_revisions(rows: DataFrame) -> DataFrame:
@@ -55,6 +55,14 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return distinct_deliveries(rows).join(latest_revisions(rows), ["file_id", "revision"], "left_semi")
 
 
+def chosen_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose file, or file and revision, is in ``chosen``.
+
+    They are dealt out by position, so that a large file is never one task.
+    """
+    return rows.join(chosen, chosen.columns, "left_semi").repartition(*ROW_KEY)
+
+
 def physical_pieces(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cut each non-null row into physical lines, one row per piece.
 
@@ -81,8 +89,9 @@ def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     staged = df.select("*", F.floor(F.col(order[0]) / F.lit(bucket_width)).alias("_bucket"),
                        *[flag.cast("long").alias(f"_flag_{n}") for n, flag in counters.items()])
 
-    totals = staged.groupBy(*keys, "_bucket").agg(
-        *[F.sum(f"_flag_{n}").alias(f"_total_{n}") for n in names])
+    # One struct as the key: rows that lie together by file are still dealt out by bucket.
+    totals = staged.groupBy(F.struct(*keys, "_bucket").alias("_at")).agg(
+        *[F.sum(f"_flag_{n}").alias(f"_total_{n}") for n in names]).select("_at.*", *[f"_total_{n}" for n in names])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_bucket",

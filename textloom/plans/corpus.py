@@ -43,17 +43,21 @@ class Corpus:
         """Distinct rows of the current revision of each file."""
         return L.current_rows(self.rows)
 
-    def lines(self, keep=()) -> DataFrame:
+    def layout_rows(self, labelled_only: bool) -> DataFrame:
+        """Raw rows of all files, or of the labelled ones."""
+        return L.chosen_rows(self.rows, self.labelled_ids()) if labelled_only else self.rows
+
+    def lines(self, keep=(), labelled_only: bool = False) -> DataFrame:
         """The lines table: ``file_id, line_idx, line``."""
-        return L.ingest_lines(self.rows, keep=keep)
+        return L.ingest_lines(self.layout_rows(labelled_only), keep=keep)
 
-    def clean_lines(self, keep=()) -> DataFrame:
+    def clean_lines(self, keep=(), labelled_only: bool = False) -> DataFrame:
         """Lines with ``clean`` tokens and ``line_no`` (null unless surviving)."""
-        return L.ingest_lines(self.rows, stopwords=self.stopwords, keep=keep)
+        return L.ingest_lines(self.layout_rows(labelled_only), stopwords=self.stopwords, keep=keep)
 
-    def surviving_lines(self, keep=()) -> DataFrame:
+    def surviving_lines(self, keep=(), labelled_only: bool = False) -> DataFrame:
         """``file_id, line_idx, line, clean, line_no`` of surviving lines only."""
-        return self.clean_lines(keep=keep).where(F.col("line_no").isNotNull())
+        return self.clean_lines(keep, labelled_only).where(F.col("line_no").isNotNull())
 
     def clean_words(self, keep=("file_id",)) -> DataFrame:
         """One row per clean token of the current text: ``*keep, word``.

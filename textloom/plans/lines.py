@@ -115,9 +115,7 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_text_frame(corpus: Corpus, labelled_only: bool = False, strip_label: bool = False,
                      append_number: bool = False) -> DataFrame:
     """``file_id, line_no, text`` of surviving lines, optionally label-stripped or numbered."""
-    lines = corpus.surviving_lines()
-    if labelled_only:
-        lines = lines.join(corpus.labelled_ids(), "file_id", "left_semi")
+    lines = corpus.surviving_lines(labelled_only=labelled_only)
     tokens = T.drop_first_token("clean") if strip_label else F.col("clean")
     text = T.join_tokens(tokens)
     if append_number:

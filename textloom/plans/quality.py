@@ -33,7 +33,7 @@ def decimal_value(token):
 
 def labelled_lines(corpus: Corpus) -> DataFrame:
     """Lines of labelled files with their first token: ``file_id, line_idx, line, first``."""
-    lines = corpus.lines().join(corpus.labelled_ids(), "file_id", "left_semi")
+    lines = corpus.lines(labelled_only=True)
     return lines.withColumn("first", F.get(T.tokenize("line"), 0))
 
 

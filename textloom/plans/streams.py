@@ -75,6 +75,12 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.trending(step)
 
 
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose first arrival came more than an hour after they were written, all columns."""
+    job, step = run_feed(spark, data_dir, outputs=("late",))
+    return job.late_rows(step)
+
+
 # Reference SQL (DuckDB) over the feed, stating the final results.
 _FEED_SQL = CORPUS_SQL + r""",
 ev AS (
@@ -93,6 +99,8 @@ ontime AS (
 
 STREAM_DEDUP_SQL = _FEED_SQL + "SELECT event_id, stream_id, seq, line, event_time, arrival_time FROM ev"
 
+STREAM_LATE_ROWS_SQL = STREAM_DEDUP_SQL + " WHERE epoch_us(arrival_time) - epoch_us(event_time) > 3600000000"
+
 STREAM_WORD_COUNTS_SQL = _FEED_SQL + "SELECT word, count(*)::BIGINT AS n FROM ft GROUP BY word"
 
 STREAM_INDEX_SQL = _FEED_SQL + r"""

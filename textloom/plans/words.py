@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import (
-    code_point_length, drop_first_token, is_marker, utc_day,
+    code_point_length, drop_first_token, is_marker, lowercase, tokenize, utc_day,
 )
 from textloom.operators.frequency import (
     by_frequency, count_words, global_rank, rank_words, top_k_per_group, top_k_report,
 )
 from textloom.plans.corpus import CORPUS_SQL, Corpus
+from textloom.sources.stopwords import stop_words_frame
 
 
 # --- whole-corpus counts -------------------------------------------------
@@ -124,6 +125,23 @@ def top_tfidf_terms_per_file(spark: SparkSession, data_dir: str, k: int = 5) ->
     return top_k_per_group(scores, ["file_id"], k, order).select("file_id", "rank", "word", "tf_idf")
 
 
+# The stop list of each declared language.
+STOP_LISTS = {"en": "english", "de": "german", "es": "spanish", "fr": "french"}
+
+
+def top_words_per_file_language(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """``lang, rank, word, n``: each declared language's most frequent words outside its own stop list."""
+    corpus = Corpus(spark, data_dir)
+    languages = corpus.layouts().where(F.col("lang").isin(*STOP_LISTS)).select("file_id", "lang")
+    rows = corpus.current_rows().where(F.col("line").isNotNull()).join(languages, "file_id")
+    counts = count_words(rows.select("lang", F.explode(tokenize(lowercase("line"))).alias("word")), by=("lang",))
+    names = F.create_map(*[F.lit(v) for pair in STOP_LISTS.items() for v in pair])
+    stop = stop_words_frame(spark, data_dir).withColumnRenamed("word", "stop_word")
+    kept = counts.join(stop, (names[F.col("lang")] == F.col("list_name")) & (F.col("word") == F.col("stop_word")),
+                       "left_anti")
+    return top_k_per_group(kept, ["lang"], k).select("lang", "rank", "word", "n")
+
+
 def word_counts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """``lang, word, n``: counts per declared (trimmed, lowercased) file language."""
     corpus = Corpus(spark, data_dir)
@@ -460,3 +478,21 @@ SELECT n.file_id, m.list_name, n.n_tokens, coalesce(h.n_stop, 0)::BIGINT AS n_st
        CASE WHEN n.n_tokens > 0 THEN coalesce(h.n_stop, 0) / n.n_tokens END AS share
 FROM ntok n CROSS JOIN names m LEFT JOIN hits h ON h.file_id = n.file_id AND h.list_name = m.list_name
 """
+
+TOP_WORDS_PER_FILE_LANGUAGE_SQL = CORPUS_SQL + r""",
+lists(list_name, lang) AS (VALUES ('english', 'en'), ('german', 'de'), ('spanish', 'es'), ('french', 'fr')),
+langs AS (
+  SELECT file_id, lower(regexp_replace(lang, '^[\s\p{Z}\x0B\x1C-\x1F\x85]+|[\s\p{Z}\x0B\x1C-\x1F\x85]+$', '', 'g')) AS lang
+  FROM text_files),
+own AS (
+  SELECT lang, lower(regexp_replace(word, '^[\s\p{Z}\x0B\x1C-\x1F\x85]+|[\s\p{Z}\x0B\x1C-\x1F\x85]+$', '', 'g')) AS word
+  FROM stop_lists JOIN lists USING (list_name)),
+c AS (
+  SELECT lang, word, count(*)::BIGINT AS n
+  FROM (SELECT file_id, unnest(toks) AS word FROM tokens) JOIN langs USING (file_id)
+  WHERE lang IN (SELECT lang FROM lists) GROUP BY lang, word),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS rank
+  FROM c ANTI JOIN own USING (lang, word))
+SELECT lang, rank::INT AS rank, word, n FROM r WHERE rank <= 20
+"""

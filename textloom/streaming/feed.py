@@ -10,7 +10,8 @@ one version per batch id:
 * ``words``   - each word's earliest event;
 * ``wcounts`` - per-hour word counts of windows still open;
 * ``top`` / ``trend`` - results of windows, written once each window closes;
-* ``late``    - rows that arrived too late for window results.
+* ``late``    - rows that arrived too late for window results;
+* ``progress`` - how far arrivals have come.  Files must land in arrival order.
 
 A batch reads the state of the previous batch id and writes its own
 versions, so when Spark replays a batch after a failure the batch rewrites
@@ -44,16 +45,18 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
             .parquet(folder))
 
 
+def _delay():
+    """Microseconds between writing and arrival."""
+    return F.unix_micros("arrival_time") - F.unix_micros("event_time")
+
+
 class FeedJob:
     """Stateful processing of the line feed; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str, stopwords: list[str],
                  outputs=ALL_OUTPUTS, late_hours: int = 1, top_k: int = 10,
-                 trend_min_n: int = 5, trend_ratio: int = 3, broadcast_batch_ids: bool = True):
+                 trend_min_n: int = 5, trend_ratio: int = 3):
         self.spark = spark
-        # A batch is bounded by the trigger (files per batch), so its event ids
-        # can be broadcast to filter the history scan without shuffling history.
-        self.broadcast_batch_ids = broadcast_batch_ids
         self.root = root
         self.stopwords = stopwords
         self.outputs = set(outputs)
@@ -85,11 +88,12 @@ class FeedJob:
     # --- one micro-batch ----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step = int(batch_id)
+        horizon = self._advance(batch, step)
         firsts = batch.groupBy("event_id").agg(
             F.min_by(F.struct(*LINE_FEED.fieldNames()), "arrival_time").alias("e")).select("e.*")
         ids = firsts.select("event_id")
         seen = self._read_before("events", step, LINE_FEED).select("event_id").join(
-            F.broadcast(ids) if self.broadcast_batch_ids else ids, "event_id", "left_semi")
+            ids, "event_id", "left_semi")
         new = firsts.join(seen, "event_id", "left_anti")
         self._write(new, "events", step)
         new = self.spark.read.schema(LINE_FEED).parquet(self._path("events", step))
@@ -102,9 +106,23 @@ class FeedJob:
         if "words" in self.outputs:
             self._update_words(tokens, step)
         if "windows" in self.outputs:
-            self._update_windows(new, tokens, step)
+            self._update_windows(tokens, step, horizon)
+        if self.outputs & {"late", "windows"}:
+            self._write(new.where(_delay() > self.late_us), "late", step)
         CommitLog(self.spark, self.root).commit(step)
 
+    def _advance(self, batch: DataFrame, step: int) -> int | None:
+        """How far arrivals have come; a batch with rows from before the last one is refused."""
+        last = self._read("progress", step - 1, PROGRESS).first()
+        before = last.max_arrival_us if last else None
+        times = batch.select(F.unix_micros("arrival_time").alias("t")).agg(
+            F.min("t").alias("low"), F.max("t").alias("high")).first()
+        if before is not None and times.low is not None and times.low < before:
+            raise ValueError("the feed's files are not in order of arrival_time")
+        horizon = max((t for t in (before, times.high) if t is not None), default=None)
+        self._write(self.spark.createDataFrame([(horizon,)], PROGRESS), "progress", step)
+        return horizon
+
     def _update_counts(self, tokens: DataFrame, step: int) -> None:
         delta = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
         prev = self._read("counts", step - 1, COUNTS)
@@ -131,20 +149,13 @@ class FeedJob:
         self._write(merged.select("word", F.col("f.id").alias("first_event_id"),
                                   F.col("f.t").alias("first_event_time")), "words", step)
 
-    def _update_windows(self, new: DataFrame, tokens: DataFrame, step: int) -> None:
-        delay = F.unix_micros("arrival_time") - F.unix_micros("event_time")
-        self._write(new.where(delay > self.late_us), "late", step)
-        on_time = tokens.where(delay <= self.late_us)
+    def _update_windows(self, tokens: DataFrame, step: int, horizon: int | None) -> None:
+        on_time = tokens.where(_delay() <= self.late_us)
         start_us = F.floor(F.unix_micros("event_time") / HOUR_US) * HOUR_US
         delta = on_time.groupBy(start_us.alias("start_us"), "word").agg(F.count(F.lit(1)).alias("d"))
         prev = self._read("wcounts", step - 1, WCOUNTS)
         merged = prev.join(delta, ["start_us", "word"], "full_outer").select(
             "start_us", "word", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("n"))
-        progress = self._read("progress", step - 1, PROGRESS).unionByName(
-            new.select(F.unix_micros("arrival_time").alias("max_arrival_us"))).agg(
-            F.max("max_arrival_us").alias("max_arrival_us"))
-        self._write(progress, "progress", step)
-        horizon = self._read("progress", step, PROGRESS).collect()[0].max_arrival_us
         self._close_windows(merged, step, horizon)
 
     def _close_windows(self, counts: DataFrame, step: int, horizon: int | None) -> None:
