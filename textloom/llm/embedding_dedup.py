@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm.tables import kept_table
@@ -130,6 +130,11 @@ def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
         [pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(root[some])], ["vec_id", "n", "root"])
 
 
+def _divided(vector: Column, by: Column) -> Column:
+    """Each component over ``by``, which is worked out once a row and not once a component."""
+    return F.zip_with(vector, F.array_repeat(by, F.size(vector)), lambda x, y: x / y)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int = 20_000,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row per input row.
@@ -150,9 +155,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     distinct = rows.where(sound).groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
-    scaled = F.transform("vector", lambda x: x / largest)
+    scaled = _divided(F.col("vector"), largest)
     norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    units = kept_table(distinct.select("vec_id", "copies", F.transform(scaled, lambda x: x / norm).alias("unit")),
+    units = kept_table(distinct.select("vec_id", "copies", _divided(scaled, norm).alias("unit")),
                        "unit_vectors")
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                         F.lit(True).alias("kept"))
