@@ -25,9 +25,9 @@ def fingerprint(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("key1"), F.xxhash64(F.lit(1), text).alias("key2"))
 
 
-def line_key(line: Column) -> Column:
-    """A line without ASCII white space at both ends and with A-Z in lower case."""
-    return ascii_lower(F.trim(line, F.lit(_BLANKS)))
+def line_keys(text: Column) -> Column:
+    """The lines of ``text``, each without ASCII white space at both ends and with A-Z in lower case."""
+    return F.transform(F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(_BLANKS))), ascii_lower)
 
 
 class LineRuns:
@@ -82,7 +82,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     """
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     prints = keyed.select(fingerprint(F.col("text")).alias("doc"), F.transform(
-        F.split("text", "\n"), lambda line: _counted_key(line, min_chars)).alias("lines"))
+        line_keys(F.col("text")), lambda key: F.when(F.length(key) >= min_chars, fingerprint(key))).alias("lines"))
     texts = kept_table(prints.groupBy("doc").agg(
         F.count(F.lit(1)).alias("n_docs"), F.first("lines").alias("lines")), "line_texts")
 
@@ -96,8 +96,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
         "doc", "place", "line.key1", "line.key2")
     stay = places.join(runs.frequent(), KEY, "left_anti").groupBy("doc").agg(
         F.sort_array(F.collect_list("place")).alias("stay"))
-    lines = F.split("text", "\n")
-    joined = keyed.withColumn("doc", fingerprint(F.col("text"))).join(stay, "doc", "left")
+    lines = F.col("lines")
+    joined = keyed.withColumn("doc", fingerprint(F.col("text"))).join(stay, "doc", "left").withColumn(
+        "lines", F.split("text", "\n"))
     kept = F.coalesce("stay", F.array().cast("array<int>"))
     return joined.select(
         "row",
@@ -107,11 +108,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
         (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"))
 
 
-def _counted_key(line: Column, min_chars: int) -> Column:
-    key = line_key(line)
-    return F.when(F.length(key) >= min_chars, fingerprint(key))
-
-
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_lines, n_dropped, kept_sha256`` after dropping lines that 10 documents share."""
     cleaned = drop_shared_lines(documents(spark, data_dir))

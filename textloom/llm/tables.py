@@ -20,8 +20,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ascii_lower(text: Column) -> Column:
-    """``text`` with only A-Z in lower case; other letters stay as they are."""
-    return F.translate(text, _UPPER, _UPPER.lower())
+    """``text`` with only A-Z in lower case; other letters stay as they are.
+
+    ``lower`` is many times faster than ``translate``.  Both agree where every
+    other character is a small letter or punctuation, as in most texts.
+    """
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only | ~text.rlike(r"[^\x00-\x7F\p{Ll}\p{P}]"), F.lower(text)).otherwise(
+        F.translate(text, _UPPER, _UPPER.lower()))
 
 
 def n_words(text: Column) -> Column:
