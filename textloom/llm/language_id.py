@@ -65,6 +65,19 @@ class LanguageModel:
     symbol_of: np.ndarray
     tables: list[np.ndarray]
 
+    def __getstate__(self) -> dict:
+        """Only the transitions that exist travel to the workers; the full tables are many times larger."""
+        known = [(len(t), np.maximum(t[0], 0), np.flatnonzero(t >= 0), t[t >= 0]) for t in self.tables]
+        return self.__dict__ | {"tables": known}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.tables = []
+        for n_states, starts, places, targets in state["tables"]:
+            table = np.tile(~starts, (n_states, 1))
+            table.flat[places] = targets
+            self.tables.append(table)
+
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per language and text, the number of phrases; per text, the number of symbols."""
         codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
