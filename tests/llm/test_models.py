@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from textloom.llm.crf import Chains
-from textloom.llm.embedding_dedup import near_vectors
+from textloom.llm.embedding_dedup import learn_codes, near_vectors
 from textloom.llm.language_id import fit_languages, identify_languages, training_texts
 from textloom.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -72,3 +72,15 @@ def test_near_vectors(spark):
     assert found[206].component_id == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert near_vectors(empty).count() == 0
+
+
+def test_vectors_at_the_threshold_meet_at_any_table_size():
+    rng = np.random.default_rng(4)
+    units, aside = rng.normal(size=(2, 2000, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    aside -= (aside * units).sum(1)[:, None] * units
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    near = 0.95 * units + np.sqrt(1 - 0.95 ** 2) * aside
+    for n_rows in (2_000, 1_000_000, 10_000_000):
+        codes = learn_codes(units, n_rows)
+        assert (codes.keys(units) == codes.keys(near)).any(1).mean() >= 0.98

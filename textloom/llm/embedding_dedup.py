@@ -1,24 +1,24 @@
-"""Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
-
-A rotation learnt on a sample turns vectors into balanced binary codes.  Each
-of several tables indexes every vector under some bits of its code, so close
-vectors meet in at least one table with high probability.  Vectors that meet
-are compared by their exact cosine.  A large bucket is split into blocks, and
-each pair of blocks is compared by itself.  Each pair counts only in the first
-table in which it meets, and only link counts and one edge per vector leave a
-task, never the pairs.
+"""Near-duplicate vectors by random hyperplanes and several hash tables.
+
+The signs of a vector's products with random directions form its key in each
+table.  The chance that two vectors share a key depends on their angle only,
+so the number of tables follows from the key width: vectors at the threshold
+meet in at least one table with a fixed probability, at any size of the
+corpus.  Vectors that meet are compared by their exact cosine.  A large bucket
+is split into blocks, and each pair of blocks is compared by itself.  Each
+pair counts only in the first table in which it meets, and only link counts
+and one edge per vector leave a task, never the pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm.tables import kept_table
@@ -28,47 +28,56 @@ from textloom.sources.tables import table_path
 BLOCK_ROWS = 512
 
 
+# What it costs to send a vector to one table, in comparisons of two vectors.
+SEND_COST = 64
+
+
 @dataclass
 class BinaryCodes:
-    """``mean`` and rotated directions whose signs are the bits; ``tables`` picks bits per table."""
+    """Random ``directions``, whose signs are the bits, for each of ``n_tables`` keys."""
 
-    mean: np.ndarray
     directions: np.ndarray
-    tables: np.ndarray
+    n_tables: int
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The key of each vector in each table."""
-        bits = (units - self.mean) @ self.directions > 0
-        powers = 1 << np.arange(self.tables.shape[1], dtype=np.int64)
-        return np.stack([bits[:, chosen] @ powers for chosen in self.tables], 1)
+        width = self.directions.shape[1] // self.n_tables
+        bits = (units @ self.directions > 0).reshape(len(units), self.n_tables, width)
+        return (bits @ (1 << np.arange(width, dtype=np.int64))).astype(np.int32)
 
 
-def learn_codes(units: np.ndarray, n_rows: int, n_tables: int = 16, rounds: int = 50, seed: int = 5) -> BinaryCodes:
-    """Iterative quantisation: turn the principal directions until signs lose least.
+def learn_codes(units: np.ndarray, n_rows: int, threshold: float = 0.95, meet: float = 0.99,
+                seed: int = 5) -> BinaryCodes:
+    """Choose the key width that costs least for ``n_rows`` vectors like the sample ``units``.
 
-    A table's key has about as many bits as it takes to number all rows, so
-    buckets stay small as the corpus grows.
+    A wider key leaves fewer vectors to compare but needs more tables.  Each
+    width gets as many tables as it takes for two vectors at the threshold to
+    meet with a probability of at least ``meet``.
     """
-    rng = np.random.default_rng(seed)
-    mean = units.mean(0)
-    _, axes = np.linalg.eigh(np.cov((units - mean).T, bias=True).reshape(units.shape[1], -1))
-    axes = axes[:, ::-1][:, :64]
-    reduced = (units - mean) @ axes
-    turn, _ = np.linalg.qr(rng.normal(size=(axes.shape[1], axes.shape[1])))
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(reduced @ turn > 0, 1.0, -1.0).T @ reduced)
-        turn = (left @ right).T
-    width = min(axes.shape[1], max(8, round(math.log2(max(2, n_rows)))))
-    tables = np.stack([rng.permutation(axes.shape[1])[:width] for _ in range(n_tables)])
-    return BinaryCodes(mean, axes @ turn, tables)
+    widths = np.arange(32)
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** widths
+    with np.errstate(divide="ignore"):
+        n_tables = np.maximum(1, np.ceil(np.log(1 - meet) / np.log1p(-together)))
+    pairs = np.triu_indices(len(units), 1)
+    same_bit = 1 - np.arccos(np.clip((units @ units.T)[pairs], -1, 1)) / np.pi
+    compared = np.array([n_rows * (same_bit ** w).mean() if len(same_bit) else 0.0 for w in widths])
+    width = int(np.argmin(n_tables * (SEND_COST + compared)))
+    directions = np.random.default_rng(seed).normal(size=(units.shape[1], int(n_tables[width]) * width))
+    return BinaryCodes(directions, int(n_tables[width]))
+
+
+def _units(vectors: pa.Array, n: int) -> np.ndarray:
+    """``n`` vectors scaled to length 1 in double precision."""
+    rows = vectors.flatten().to_numpy().reshape(n, -1).astype(np.float64)
+    rows /= np.abs(rows).max(1, keepdims=True)
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
 def _keyed(codes: Broadcast):
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = batch["unit"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                keys = codes.value.keys(units)
+                keys = codes.value.keys(_units(batch["vector"], batch.num_rows))
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "keys"])
@@ -98,7 +107,7 @@ def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     meeting, side, place = rows["meeting"].to_numpy(), rows["side"].to_numpy(), rows["place"].to_numpy()
     n = len(ids)
-    units = rows["unit"].combine_chunks().flatten().to_numpy().reshape(n, -1)
+    units = _units(rows["vector"].combine_chunks(), n)
     keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(n, -1)
     ones, others, step, open_rows = [], [], 1, np.arange(n)
     while True:
@@ -130,12 +139,7 @@ def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
         [pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(root[some])], ["vec_id", "n", "root"])
 
 
-def _divided(vector: Column, by: Column) -> Column:
-    """Each component over ``by``, which is worked out once a row and not once a component."""
-    return F.zip_with(vector, F.array_repeat(by, F.size(vector)), lambda x, y: x / y)
-
-
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int = 20_000,
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int = 2_000,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row per input row.
 
@@ -144,36 +148,33 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
     ``component_id`` is the smallest identifier reachable.  Vectors that are
     null, zero, of another length than most, or that hold a null or a
     non-finite number, link with nothing, and so do rows without an
-    identifier.  Equal vectors are compared once.  The rotation is learnt on
+    identifier.  Equal vectors are compared once.  The key width is chosen on
     about ``sample_rows`` rows; every row is indexed.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                          F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("vector"))
     largest = F.array_max(F.transform("vector", F.abs))
     sound = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & (largest > 0) & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     distinct = rows.where(sound).groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
-    scaled = _divided(F.col("vector"), largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    units = kept_table(distinct.select("vec_id", "copies", _divided(scaled, norm).alias("unit")),
-                       "unit_vectors")
+    singles = kept_table(distinct.select("vec_id", "copies", "vector"), "distinct_vectors")
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                         F.lit(True).alias("kept"))
-    common = units.groupBy(F.size("unit").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(
+    common = singles.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(
         F.desc("n"), "width").first()
     if common is None:
         return alone
-    units = units.where(F.size("unit") == common.width)
+    singles = singles.where(F.size("vector") == common.width)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(11), "vec_id"), 11) / F.lit(float(1 << 53))
-    sample = units.where(draw < min(1.0, sample_rows / common.n)).select("unit").limit(2 * sample_rows).toArrow()
+    sample = singles.where(draw < min(1.0, sample_rows / common.n)).select("vector").limit(2 * sample_rows).toArrow()
     if not len(sample):
-        sample = units.select("unit").limit(sample_rows).toArrow()
-    matrix = sample["unit"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    codes = spark.sparkContext.broadcast(learn_codes(matrix, common.n))
-    keyed = kept_table(units.mapInArrow(
-        _keyed(codes), "vec_id long, copies long, unit array<double>, keys array<long>"), "vector_codes")
+        sample = singles.select("vector").limit(sample_rows).toArrow()
+    codes = spark.sparkContext.broadcast(
+        learn_codes(_units(sample["vector"].combine_chunks(), len(sample)), common.n, threshold))
+    keyed = kept_table(singles.mapInArrow(
+        _keyed(codes), f"vec_id long, copies long, vector {kind}, keys array<int>"), "vector_codes")
 
     buckets = keyed.select(F.posexplode("keys").alias("place", "key")).groupBy("place", "key").agg(
         F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -183,7 +184,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
     meets = placed.withColumn("blocks", blocks).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = meets.select(
-        "vec_id", "copies", "unit", "keys", "place",
+        "vec_id", "copies", "vector", "keys", "place",
         F.when(F.col("own") == F.col("other"), -1).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
         F.xxhash64("place", "key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
     links = kept_table(meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
@@ -191,7 +192,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
 
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
     parts = connected_components(links.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
-    found = units.select("vec_id", "copies").join(counts, "vec_id", "left").join(
+    found = singles.select("vec_id", "copies").join(counts, "vec_id", "left").join(
         parts.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         F.col("vec_id").alias("first_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"))
