@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from textloom.llm.crf import Chains
 from textloom.llm.embedding_dedup import learn_codes, near_vectors
 from textloom.llm.language_id import fit_languages, identify_languages, training_texts
-from textloom.llm.toxicity import fit_toxicity, score_toxicity
+from textloom.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 from .texts import SCHEMA, table
 
@@ -48,6 +50,14 @@ def test_toxicity(spark):
     assert score_toxicity(table(spark, []), untaught).count() == 0
 
 
+def test_corpus_keeps_no_document_that_counts_as_toxic(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "learnt_model", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, _: docs.select(
+        F.struct("*").alias("row"), (F.col("id") / 10).alias("score")))
+    kept = corpus_pipeline.drop_toxic(spark, spark.range(10), "").collect()
+    assert sorted(r.id for r in kept) == [0, 1, 2] and TOXIC_SCORE == 0.3
+
+
 def test_chain_marginals_match_enumeration():
     scores, moves = np.array([0.5, -1.0, 2.0]), np.array([[0.3, -0.2], [0.1, 0.9]])
     total, ones = 0.0, np.zeros(3)

@@ -28,6 +28,9 @@ from textloom.sources.tables import table_path
 
 PREFIXES = (None, 5, 4)
 
+# Documents with at least this score count as toxic.
+TOXIC_SCORE = 0.3
+
 
 def word_features(words: Words) -> np.ndarray:
     """The hashed features of each word, one column per entry of ``PREFIXES``."""
@@ -214,7 +217,7 @@ def learnt_model(spark: SparkSession, data_dir: str, taught: Column | None = Non
     return fit_toxicity(*training_sample(documents(spark, data_dir).select("doc_id", "text"), labels))
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = TOXIC_SCORE) -> DataFrame:
     """``doc_id, held_out, score, predicted, spans`` of all documents.
 
     Documents whose hashed identifier leaves 2 when divided by 4 are held out:
