@@ -30,6 +30,23 @@ def test_license_scan(spark):
     assert scan_licenses(table(spark, [])).count() == 0
 
 
+def test_published_notices_of_the_gpl_family(spark):
+    notice = ("This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}"
+              "General Public License as published by\n# the Free Software Foundation{} version {}")
+    later = " of the License, or\n# (at your option) any later version."
+    texts = {
+        "gpl,gpl-2.0": [notice.format(";", "", "; either", 2) + later, notice.format(";", "", ";", 2) + "."],
+        "gpl,gpl-3.0": [notice.format(":", "", ", either", 3) + later, notice.format(":", "", ",", 3) + "."],
+        "gpl,lgpl-3.0": [notice.format(":", "Lesser ", ", either", 3) + later, notice.format(":", "Lesser ", ",", 3) + "."],
+        "gpl": ["GNU General Public License", "the General Public License, either version 3"],
+        "": ["published by the foundation"] * 9,
+    }
+    data = [(label, text) for label, some in texts.items() for text in some]
+    found = scan_licenses(spark.createDataFrame(data, "doc_id string, text string")).collect()
+    assert len(found) == len(data) and all(r.labels == r.doc_id for r in found)
+    assert all(r.n_base == (r.doc_id != "") for r in found)
+
+
 def test_source_mix(spark):
     mix = mix_sources(table(spark)).select("row.source", "row.text", "size", "source_size", "target", "taken").collect()
     sizes, taken, target = Counter(), Counter(), {}

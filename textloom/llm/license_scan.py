@@ -28,6 +28,7 @@ BASE_PHRASES = (
 )
 
 # Opening words of public licence notices; the key phrase stands in brackets.
+# A label may have several wordings.
 NOTICES = (
     ("agpl-3.0", "[gnu affero general public license] version 3"),
     ("apache-2.0", "licensed under the [apache license version 2 0]"),
@@ -36,9 +37,15 @@ NOTICES = (
     ("cc-by-nc-4.0", "licensed under [cc by nc 4 0]"),
     ("cc-by-sa-4.0", "licensed under [cc by sa 4 0]"),
     ("gpl-2.0", "under the [gnu general public license version 2]"),
+    ("gpl-2.0", "[gnu general public license] as published by the free software foundation either [version 2]"),
+    ("gpl-2.0", "[gnu general public license] as published by the free software foundation [version 2]"),
     ("gpl-3.0", "under the [gnu general public license version 3]"),
+    ("gpl-3.0", "[gnu general public license] as published by the free software foundation either [version 3]"),
+    ("gpl-3.0", "[gnu general public license] as published by the free software foundation [version 3]"),
     ("isc", "[permission to use copy modify and or distribute this software] for any purpose"),
     ("lgpl-3.0", "under the [gnu lesser general public license version 3]"),
+    ("lgpl-3.0", "[gnu lesser general public license] as published by the free software foundation either [version 3]"),
+    ("lgpl-3.0", "[gnu lesser general public license] as published by the free software foundation [version 3]"),
     ("mit-notice", "released under the [mit license]"),
     ("mit-text", "[permission is hereby granted free of charge] to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the [mozilla public license v 2 0]"),
@@ -46,27 +53,27 @@ NOTICES = (
 )
 
 
-def template_rows() -> list[tuple[str, bool, int, int, str, bool]]:
-    """``label, base, length, place, word, required`` for each word of each template."""
+def template_rows() -> list[tuple[int, str, bool, int, str, bool]]:
+    """``template, label, base, place, word, required`` for each word of each template."""
     rows = []
-    for base, templates in ((True, [(k, f"[{p}]") for k, p in BASE_PHRASES]), (False, NOTICES)):
-        for label, text in templates:
-            words, inside = text.split(), False
-            for place, word in enumerate(words):
-                inside = inside or word.startswith("[")
-                rows.append((label, base, len(words), place, word.strip("[]"), inside))
-                inside = inside and not word.endswith("]")
+    templates = [(k, True, f"[{p}]") for k, p in BASE_PHRASES] + [(k, False, text) for k, text in NOTICES]
+    for template, (label, base, text) in enumerate(templates):
+        inside = False
+        for place, word in enumerate(text.split()):
+            inside = inside or word.startswith("[")
+            rows.append((template, label, base, place, word.strip("[]"), inside))
+            inside = inside and not word.endswith("]")
     return rows
 
 
 def _index(spark: SparkSession, idf: dict[str, float], anchors_per_template: int) -> DataFrame:
     """The templates' postings with each word's weight and whether it is looked up first."""
     rows, keys = template_rows(), {}
-    for label, _, _, _, word, required in rows:
+    for template, _, _, _, word, required in rows:
         if required:
-            keys.setdefault(label, set()).add(word)
-    rare = {label: sorted(words, key=lambda w: (-idf[w], w))[:anchors_per_template] for label, words in keys.items()}
-    names = ("label", "base", "length", "place", "term", "required", "idf", "anchor")
+            keys.setdefault(template, set()).add(word)
+    rare = {k: sorted(words, key=lambda w: (-idf[w], w))[:anchors_per_template] for k, words in keys.items()}
+    names = ("template", "label", "base", "place", "term", "required", "idf", "anchor")
     structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, (*r, idf[r[4]], r[4] in rare[r[0]]), strict=True)])
                for r in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
@@ -113,11 +120,11 @@ def scan_licenses(docs: DataFrame, min_share: float = 0.6, anchors_per_template:
     words = scanned.select("scan_id", F.posexplode("words").alias("at", "word")).select(
         "scan_id", "at", ascii_lower(F.col("word")).alias("term")).where(F.array_contains(terms, F.col("term")))
     begins = words.join(index.where("anchor"), "term").select(
-        "scan_id", "label", (F.col("at") - F.col("place")).alias("start")).distinct()
-    expected = begins.join(index, "label").withColumn("at", F.col("start") + F.col("place"))
+        "scan_id", "template", (F.col("at") - F.col("place")).alias("start")).distinct()
+    expected = begins.join(index, "template").withColumn("at", F.col("start") + F.col("place"))
     found = words.select("scan_id", "at", "term", F.lit(True).alias("found"))
     checked = expected.join(found, ["scan_id", "at", "term"], "left").groupBy(
-        "scan_id", "label", "base", "start").agg(
+        "scan_id", "template", "label", "base", "start").agg(
         F.every(F.col("found").isNotNull() | ~F.col("required")).alias("phrase"),
         F.sum(F.when(F.col("found"), F.col("idf")).otherwise(F.lit(0.0))).alias("matched"),
         F.sum("idf").alias("total"))
