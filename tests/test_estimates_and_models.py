@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.corpus_builder import T0, write_corpus
 from tests.oracle import run_sql
+from textloom.functions.text import is_marker
 from textloom.plans import changes, graph, learning, quality, similarity, words
 from textloom.plans.corpus import CORPUS_SQL, Corpus
 
@@ -199,3 +201,23 @@ def test_change_merges_resume_after_a_stop(spark, sf001, tmp_path):
     root = str(tmp_path / "counts")
     changes.merge_counts(corpus, root, max_steps=3)
     assert_same(changes.merge_counts(corpus, root), changes.MERGED_COUNTS_SQL, sf001)
+
+
+def test_every_word_has_five_neighbours(spark, sf001):
+    clean = Corpus(spark, sf001).surviving_lines().select(F.explode("clean").alias("word"))
+    known = {r.word for r in clean.where(~is_marker("word")).distinct().collect()}
+    found = Counter(r.word for r in learning.word_embeddings(spark, sf001).collect())
+    assert set(found) == known and set(found.values()) == {5}
+
+
+def test_nearest_words_match_brute_force(spark):
+    units = np.random.default_rng(2).normal(size=(300, 8))
+    units[7] = units[3]
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    data = [(f"w{i:03}", Vectors.dense(3 * u)) for i, u in enumerate(units)]
+    found = {(r.word, r["rank"]): r.neighbour
+             for r in learning.nearest_words(spark.createDataFrame(data, ["word", "vector"]), 5).collect()}
+    cosine = units @ units.T - 9 * np.eye(300)
+    assert found[("w003", 1)] == "w007" and len(found) == 1500
+    assert all(abs(cosine[int(w[1:]), int(v[1:])] - np.sort(cosine[int(w[1:])])[-k]) < 1e-9
+               for (w, k), v in found.items())
