@@ -111,8 +111,8 @@ def page_words(pages: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>", " ")
     named = F.regexp_replace(host_and_path(F.col("url"))[0], r"(?<![^.])[^.-]+(?![^.])", "")
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", text, named)), F.lit(_LETTERS), F.lit(0))
-    return pages.select(F.explode(words).alias("word")).where(F.length("word").between(2, MAX_WORD)).groupBy(
-        "word").agg(F.count(F.lit(1)).alias("n"))
+    return kept_table(pages.select(F.explode(words).alias("word")).where(
+        F.length("word").between(2, MAX_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "page_words")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], vocabulary: DataFrame,
@@ -156,8 +156,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], vocabulary: D
     prior = math.log((urls[1] + 1) / (urls[0] + 1)) if urls[0] or urls[1] else 0.0
 
     def scored(table: DataFrame, key: str, words: str, name: str) -> DataFrame:
-        return table.select(key, F.explode(words).alias("word")).join(weights, "word").groupBy(key).agg(
-            F.sum("weight").alias(name))
+        # As a table of its own, so that a very common host or path can be dealt out when it is joined.
+        return kept_table(table.select(key, F.explode(words).alias("word")).join(weights, "word").groupBy(key).agg(
+            F.sum("weight").alias(name)), name)
 
     found = judged.join(scored(sites, "host", "words", "host_score"), "host", "left").join(
         scored(paths, "path_words", "path_words", "path_score"), "path_words", "left")
