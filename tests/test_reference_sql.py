@@ -36,6 +36,7 @@ CASES = [
     ("index_size_by_file", index.index_size_by_file, index.INDEX_SIZE_SQL),
     ("concordance", search.concordance, search.CONCORDANCE_SQL),
     ("ranked_search", search.ranked_search, search.RANKED_SEARCH_SQL),
+    ("proximity_lookup", search.proximity_lookup, search.PROXIMITY_LOOKUP_SQL),
     ("top_words_per_file_language", words.top_words_per_file_language, words.TOP_WORDS_PER_FILE_LANGUAGE_SQL),
     ("word_counts", words.word_counts, words.WORD_COUNTS_SQL),
     ("top_words_plain", words.top_words_plain, words.TOP_WORDS_PLAIN_SQL),
@@ -92,7 +93,7 @@ def test_job_matches_reference_sql(spark, sf001, name, job, sql):
 ODD_CASES = [c for c in CASES if c[0] in {
     "ingest_file_lines", "build_line_index", "build_marker_index", "word_counts", "top_words_plain",
     "labelled_word_counts", "stopword_share_per_file", "file_lines_quality_report",
-    "current_file_revisions", "upsert_index_from_changes", "stream_dedup_feed", "lookup_all_terms",
+    "current_file_revisions", "upsert_index_from_changes", "stream_dedup_feed", "lookup_all_terms", "proximity_lookup",
     "marker_sequence_gaps", "identical_files", "hapax_words"}]
 
 
