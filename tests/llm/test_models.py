@@ -3,14 +3,13 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from textloom.llm.crf import Chains
 from textloom.llm.embedding_dedup import learn_codes, near_vectors
 from textloom.llm.language_id import fit_languages, identify_languages, training_texts
-from textloom.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
+from textloom.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity, training_sample
 
 from .texts import SCHEMA, table
 
@@ -40,16 +39,28 @@ def test_toxicity(spark):
     texts = [_language(i, ["ka", "to", "mi", "ru", "sol"]) for i in range(300)]
     toxic = np.array([i % 5 == 0 for i in range(300)]).astype(np.int64)
     marked = [t.replace(" ", " Grumblefex, ", 1) if y else t for t, y in zip(texts, toxic, strict=True)]
-    model = fit_toxicity(pa.array(marked), toxic, np.ones(300))
+    def sample(rows):
+        return spark.createDataFrame(rows, "text string, toxic int, weight double, half int")
+
+    model = fit_toxicity(sample([(t, int(y), 1.0, i % 2) for i, (t, y) in enumerate(zip(marked, toxic, strict=True))]))
     docs = [(1, "märz ka grumblefex to"), (2, "kato miru"), (3, None), (4, ""), (5, "ka " * 5000 + "GRUMBLEFEX")]
     found = {r.row.doc_id: r for r in score_toxicity(
         spark.createDataFrame([(i, t, None, None, 0, None, None, None) for i, t in docs], SCHEMA), model).collect()}
     assert [found[i].score >= 0.3 for i in range(1, 6)] == [True, False, False, False, True]
     assert [(s.start, s.end) for s in found[1].spans] == [(8, 18)] and found[2].spans == []
-    untaught = fit_toxicity(pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0))
+    untaught = fit_toxicity(sample([]))
     assert score_toxicity(table(spark, []), untaught).count() == 0
 
 
+def test_what_stands_late_in_a_long_text_teaches(spark):
+    # "grumblefex" stands for an insult; it is made up for this test.
+    docs = [(i, "kato miru " * 3000 + _language(i, ["ka", "to", "mi", "ru", "sol"], 5) + (" grumblefex" if i % 4 == 0 else "")) for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in docs] + [(1, None), (None, 1), (999, 1)], "doc_id long, toxic int")
+    table = spark.createDataFrame(docs + [(200, None)], "doc_id long, text string")
+    found = score_toxicity(table, fit_toxicity(training_sample(table, labels))).collect()
+    assert all((r.score >= TOXIC_SCORE) == (r.row.doc_id < 80 and r.row.doc_id % 4 == 0) for r in found) and len(found) == 81
+
+
 def test_corpus_keeps_no_document_that_counts_as_toxic(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "learnt_model", lambda *_: None)
     monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, _: docs.select(

@@ -3,9 +3,10 @@
 Labels mark whole documents, so the training words are labelled first: a word
 of a toxic document is toxic if one of its features (the word, its first five
 and its first four bytes) stands almost only in toxic documents, beyond
-chance, and after many different words, which copies of one document lack.  The field learns from these labelled words.  On a new text, its
-forward-backward marginals give each word's chance to be toxic; their sum
-gives the document's score, and words above one half form the offending spans.
+chance, and after many different words, which copies of one document lack.  The
+field learns from these labelled words.  On a new text, its forward-backward
+marginals give each word's chance to be toxic; their sum gives the document's
+score, and words above one half form the offending spans.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.llm import crf
-from textloom.llm.tables import documents
+from textloom.llm.tables import documents, kept_table
 from textloom.llm.words import LETTERS_AND_DIGITS, Words, mixed, sliced_words
 from textloom.sources.tables import table_path
 
 PREFIXES = (None, 5, 4)
 
+# Tasks that read the training sample.
+TASKS = 12
+
 # Documents with at least this score count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -72,60 +76,105 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.link[0] + self.link[1] * evidence)))
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
-    """Learn from labelled texts; ``weight`` is how many rows of the corpus each stands for.
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Learn from the labelled texts of a ``training_sample``.
 
-    A first field learns from every other text, and the rest show how evidence
-    becomes a probability.  The final field learns from all texts.
+    A first field learns from half of the texts, and the others show how
+    evidence becomes a probability.  The final field learns from all texts.
+    The texts stay with the workers; the driver gets counts only.
     """
-    odd = np.arange(len(toxic)) % 2 == 1
-    half = fit_field(texts.filter(pa.array(~odd)), toxic[~odd])
-    evidence = np.concatenate([half.evidence(w, half.word_chances(w)) for _, w in sliced_words(
-        texts.filter(pa.array(odd)), LETTERS_AND_DIGITS, lower=True)] or [np.zeros(0)])
-    model = fit_field(texts, toxic)
-    model.link = _logistic(evidence, toxic[odd], weight[odd])
+    spark = sample.sparkSession
+    half = spark.sparkContext.broadcast(fit_field(sample.where("half = 0")))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, words in sliced_words(batch["text"], LETTERS_AND_DIGITS, lower=True):
+                evidence = half.value.evidence(words, half.value.word_chances(words))
+                rows = batch.slice(at, len(evidence))
+                yield pa.RecordBatch.from_arrays([pa.array(evidence), rows["toxic"], rows["weight"]], ["evidence", "toxic", "weight"])
+
+    others = sample.where("half = 1").mapInArrow(weigh, "evidence double, toxic int, weight double").toArrow()
+    model = fit_field(sample)
+    model.link = _logistic(*(others[c].to_numpy() for c in others.column_names))
     return model
 
 
-def fit_field(texts: pa.Array, toxic: np.ndarray, min_ratio: float = 10.0, chance: float = 3e-5) -> ToxicityModel:
-    """Label the words of labelled texts and fit the random field to them."""
-    docs, features, counts, earlier = [np.zeros(0, np.int64)], [np.zeros((0, len(PREFIXES)), np.uint64)], [
-        np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for at, words in sliced_words(texts, LETTERS_AND_DIGITS, lower=True):
-        features.append(word_features(words))
-        earlier.append(np.roll(features[-1][:, 0], 1))
-        counts.append(np.diff(words.first))
-        docs.append(np.repeat(np.arange(at, at + len(words.first) - 1), counts[-1]))
-    features, docs, counts, earlier = map(np.concatenate, (features, docs, counts, earlier))
-    n_toxic, n_clean = toxic.sum(), (1 - toxic).sum()
-    share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    keys = []
-    for column in features.T if len(features) else ():
-        values, in_toxic, in_clean = _spread(column, docs, toxic[docs])
-        _, contexts, _ = _spread(column, earlier, toxic[docs])
-        in_toxic = np.minimum(in_toxic, contexts)
-        ratio = (in_toxic + 0.5) / (n_toxic + 1) * (n_clean + 1) / (in_clean + 0.5)
-        keys.append(values[(ratio >= min_ratio) & (in_toxic * np.log(share) <= np.log(chance))])
-    keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+def fit_field(sample: DataFrame) -> ToxicityModel:
+    """Label the words of labelled texts and fit the random field to them.
+
+    Most stretches of a text hold no feature that tells anything.  Equal
+    stretches are counted together, so all of these make a few rows, and what
+    the driver gets does not grow with the texts' length.
+    """
+    keys = telling_features(sample)
     model = ToxicityModel(keys, np.zeros(len(keys) + 1), np.zeros((2, 2)))
-    if len(keys):
-        known = model.known(features)
-        states = ((known < len(keys)).any(1) & (toxic[docs] == 1)).astype(np.int64)
-        model.weights, model.moves = crf.fit(np.concatenate([[0], np.cumsum(counts)]), known, len(keys), states)
-    else:
+    if not len(keys):
         model.weights[-1] = -10.0
+        return model
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy()
+            for at, words in sliced_words(batch["text"], LETTERS_AND_DIGITS, lower=True):
+                known = shared.value.known(word_features(words)).astype(np.int32)
+                chains = -(-np.diff(words.first) // crf.CHAIN_WORDS)
+                place = np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)
+                begin = np.repeat(words.first[:-1], chains) + place * crf.CHAIN_WORDS
+                ends = (np.append(begin, len(known)) * known.itemsize * known.shape[1]).astype(np.int32)
+                stretches = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(known)])
+                labels = np.repeat(toxic[at:at + len(chains)], chains)
+                yield pa.RecordBatch.from_arrays([stretches, pa.array(labels)], ["stretch", "toxic"])
+
+    stretches = sample.mapInArrow(cut, "stretch binary, toxic int").groupBy("stretch", "toxic").agg(
+        F.count(F.lit(1)).alias("copies")).toArrow()
+    sizes = pc.binary_length(stretches["stretch"]).to_numpy() // (4 * len(PREFIXES))
+    known = np.frombuffer(b"".join(stretches["stretch"].to_pylist()), np.int32).reshape(-1, len(PREFIXES))
+    states = (known < len(keys)).any(1) & np.repeat(stretches["toxic"].to_numpy() == 1, sizes)
+    model.weights, model.moves = crf.fit(
+        np.append(0, np.cumsum(sizes)), stretches["copies"].to_numpy().astype(np.float64), known, len(keys),
+        states.astype(np.int64))
     return model
 
 
-def _spread(features: np.ndarray, places: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct feature, and in how many distinct places of label 1 and of label 0 it stands."""
-    order = np.lexsort((places, features))
-    key, place = features[order], places[order]
-    new = np.ones(len(key), bool)
-    new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
-    values, starts, n = np.unique(key[new], return_index=True, return_counts=True)
-    ones = np.add.reduceat(labels[order][new], starts)
-    return values, ones, n - ones
+def telling_features(sample: DataFrame, min_ratio: float = 10.0, chance: float = 3e-5) -> np.ndarray:
+    """The features that stand almost only in toxic texts, beyond chance, in ascending order."""
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch["toxic"].to_numpy()
+            for at, words in sliced_words(batch["text"], LETTERS_AND_DIGITS, lower=True):
+                features = word_features(words)
+                texts = np.repeat(np.arange(at, at + len(words.first) - 1), np.diff(words.first) * len(PREFIXES))
+                before = np.repeat(np.roll(features[:, 0], 1), len(PREFIXES))
+                feature, text = _distinct_pairs(features.ravel(), texts)
+                yield _uses(feature, labels[text], np.ones(len(feature), bool), np.zeros(len(feature), np.uint64))
+                toxic = labels[texts] == 1
+                feature, word = _distinct_pairs(features.ravel()[toxic], before[toxic])
+                yield _uses(feature, np.ones(len(feature), np.int32), np.zeros(len(feature), bool), word)
+
+    columns = ["feature", "toxic", "text", "before"]
+
+    def _uses(*values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for v in values], columns)
+
+    n_clean, n_toxic = sample.select(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
+    share = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    counts = sample.mapInArrow(uses, "feature long, toxic int, text boolean, before long").groupBy("feature").agg(
+        F.count_if(F.col("text") & (F.col("toxic") == 1)).alias("in_toxic"),
+        F.count_if(F.col("text") & (F.col("toxic") == 0)).alias("in_clean"),
+        F.count_distinct(F.when(~F.col("text"), F.col("before"))).alias("contexts"))
+    places = F.least("in_toxic", "contexts")
+    ratio = (places + 0.5) / (n_toxic + 1) * (n_clean + 1) / (F.col("in_clean") + 0.5)
+    telling = counts.where((ratio >= min_ratio) & (places * float(np.log(share)) <= float(np.log(chance))))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
@@ -140,30 +189,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0
     return float(beta[0]), float(beta[1])
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (3000, 1000),
-                    max_chars: int = 8_000) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts, labels and row weights of a bounded sample of labelled documents.
+def training_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (3000, 1000)) -> DataFrame:
+    """``text, toxic, weight, half``: whole texts of a bounded sample of labelled documents.
 
-    About ``per_class`` clean and toxic documents at most, each cut to
-    ``max_chars``, so the sample fits the driver at any corpus size.  This
-    bound holds for fitting only.  A document labelled twice is toxic if one
-    label says so.
+    About ``per_class`` clean and toxic documents at most are drawn; ``weight``
+    is how many documents of the corpus each stands for.  This bound holds for
+    fitting only.  A document labelled twice is toxic if one label says so.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max(F.col("toxic").cast("int")).alias("toxic"))
     totals = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    clean, toxic = (min(1.0, most / max(1, totals.get(label, 0))) for label, most in enumerate(per_class))
+    share = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(3), "doc_id"), 11) / F.lit(float(1 << 53))
-    texts, toxic, weight = [], [], []
-    for label, most in enumerate(per_class):
-        share = min(1.0, most / max(1, totals.get(label, 0)))
-        chosen = known.where((F.col("toxic") == label) & (draw < share)).select("doc_id").limit(2 * most)
-        table = docs.join(F.broadcast(chosen), "doc_id").select(
-            F.substring(F.coalesce("text", F.lit("")), 1, max_chars).alias("text")).limit(4 * most).toArrow()
-        column = table["text"].combine_chunks()
-        texts.append(column.cast(pa.large_string()))
-        toxic += [label] * len(column)
-        weight += [1 / share] * len(column)
-    return pa.concat_arrays(texts), np.array(toxic), np.array(weight)
+    chosen = known.where(draw < share).select(
+        "doc_id", "toxic", (1 / share).alias("weight"), F.pmod(F.xxhash64(F.lit(4), "doc_id"), F.lit(2)).cast("int").alias("half"))
+    return kept_table(docs.join(F.broadcast(chosen), "doc_id").select(
+        F.coalesce("text", F.lit("")).alias("text"), "toxic", "weight", "half").repartition(TASKS), "toxicity_sample")
 
 
 def _scored(model: Broadcast, text_col: str):
@@ -214,7 +256,7 @@ def learnt_model(spark: SparkSession, data_dir: str, taught: Column | None = Non
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
     if taught is not None:
         labels = labels.where(taught)
-    return fit_toxicity(*training_sample(documents(spark, data_dir).select("doc_id", "text"), labels))
+    return fit_toxicity(training_sample(documents(spark, data_dir).select("doc_id", "text"), labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = TOXIC_SCORE) -> DataFrame:
