@@ -54,11 +54,11 @@ def test_toxicity(spark):
 
 def test_what_stands_late_in_a_long_text_teaches(spark):
     # "grumblefex" stands for an insult; it is made up for this test.
-    docs = [(i, "kato miru " * 3000 + _language(i, ["ka", "to", "mi", "ru", "sol"], 5) + (" grumblefex" if i % 4 == 0 else "")) for i in range(80)]
+    docs = [(i, "kato miru " * 1000 + _language(i, ["ka", "to", "mi", "ru", "sol"], 5) + (" grumblefex" if i % 4 == 0 else "")) for i in range(240)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in docs] + [(1, None), (None, 1), (999, 1)], "doc_id long, toxic int")
-    table = spark.createDataFrame(docs + [(200, None)], "doc_id long, text string")
+    table = spark.createDataFrame(docs + [(1000, None)], "doc_id long, text string")
     found = score_toxicity(table, fit_toxicity(training_sample(table, labels))).collect()
-    assert all((r.score >= TOXIC_SCORE) == (r.row.doc_id < 80 and r.row.doc_id % 4 == 0) for r in found) and len(found) == 81
+    assert all((r.score >= TOXIC_SCORE) == (r.row.doc_id < 240 and r.row.doc_id % 4 == 0) for r in found) and len(found) == 241
 
 
 def test_corpus_keeps_no_document_that_counts_as_toxic(spark, monkeypatch):
