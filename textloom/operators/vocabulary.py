@@ -1,12 +1,16 @@
-"""Searching a vocabulary: words spelt nearly alike, and words that match a pattern.
+"""Searching a vocabulary: words spelt nearly alike, that match a pattern, or that make up another word.
 
-Both searches index the vocabulary by short strings, so that a search reads
-the words that share one with it and not the whole vocabulary.  The words found
-are then compared in full, so the index decides only the cost.
+The first two searches index the vocabulary by short strings, so that a search
+reads the words that share one with it and not the whole vocabulary.  The words
+found are then compared in full, so the index decides only the cost.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,3 +96,53 @@ def words_matching(patterns: DataFrame, words: DataFrame) -> DataFrame:
     rarest = asked.join(sizes, "gram", "left").groupBy("pattern").agg(
         F.min(F.struct(F.coalesce("size", F.lit(0)), "gram")).alias("best")).select("pattern", "best.gram")
     return rarest.join(index, "gram").where(matches(F.col("word"), F.col("pattern"))).select("pattern", "word", "n")
+
+
+def best_parts(word: str, found: Sequence[tuple[int, int, int]], total: int) -> list[str]:
+    """The known words that together make up ``word`` with the largest product of their shares of ``total``.
+
+    ``found`` has ``start, size, n`` of each known word in it.  Of equal
+    products, up to rounding, the one with fewest parts counts, then the one
+    with the longest first part, second part and so on.  Without any such
+    words, ``word`` is its own only part.
+    """
+    starting = [[] for _ in word]
+    for start, size, n in found:
+        starting[start].append((size, math.log(total / n)))
+    best = [None] * len(word) + [(0.0, 0, 0)]  # for the rest from each place: cost, parts, size of the first
+    for at in range(len(word) - 1, -1, -1):
+        for size, cost in sorted(starting[at], reverse=True):
+            if (rest := best[at + size]) is None:
+                continue
+            split, now = (cost + rest[0], rest[1] + 1, size), best[at]
+            if now is None or split[0] < now[0] - 1e-9 or (split[0] <= now[0] + 1e-9 and split[1] < now[1]):
+                best[at] = split
+    parts, at = [], 0
+    while at < len(word) and best[0]:
+        parts.append(word[at:at + best[at][2]])
+        at += best[at][2]
+    return parts or [word]
+
+
+def split_words(joined: DataFrame, known: DataFrame) -> DataFrame:
+    """``word, parts``: each of the ``joined`` words cut into the ``known`` words that most likely made it up.
+
+    ``joined`` has distinct ``word``, ``known`` has ``word, n``.  Only pieces of
+    lengths that known words have are looked up; the driver gets these lengths
+    and the total of ``n``.
+    """
+    summary = known.agg(F.sum("n").alias("total"), F.collect_set(F.length("word")).alias("sizes")).first()
+    total, sizes = int(summary.total or 1), F.array(*map(F.lit, sorted(summary.sizes))).cast("array<int>")
+    starts = joined.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    pieces = starts.select("word", "start", F.explode(sizes).alias("size")).where(
+        F.col("start") + F.col("size") <= F.length("word"))
+    pieces = pieces.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
+    found = pieces.join(known.select(F.col("word").alias("piece"), "n"), "piece").groupBy("word").agg(
+        F.collect_list(F.struct("start", "size", "n")).alias("found"))
+
+    @F.pandas_udf("array<string>")
+    def parts(words: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([best_parts(w, [(x["start"], x["size"], x["n"]) for x in f] if f is not None else [], total)
+                          for w, f in zip(words, found, strict=True)], dtype=object)
+
+    return joined.join(found, "word", "left").select("word", parts("word", "found").alias("parts"))

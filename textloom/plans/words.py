@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import (
-    code_point_length, drop_first_token, is_marker, lowercase, tokenize, utc_day,
+    NON_WORD, code_point_length, drop_first_token, is_marker, lowercase, tokenize, utc_day,
 )
 from textloom.operators.frequency import (
     by_frequency, count_words, global_rank, rank_words, top_k_per_group, top_k_report,
 )
+from textloom.operators.vocabulary import split_words
 from textloom.plans.corpus import CORPUS_SQL, Corpus
 from textloom.sources.stopwords import stop_words_frame
 
@@ -199,6 +200,22 @@ def new_words_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("first.n").alias("n_first_day"))
 
 
+def split_joined_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, parts``: words written with a hyphen or other joint inside, without it and cut into known words.
+
+    Known words are all that are written without a joint, stop words included.
+    """
+    corpus = Corpus(spark, data_dir)
+    tokens = corpus.current_rows().select(F.explode(tokenize("line")).alias("token"))
+    inner = F.regexp_replace("token", rf"\A{NON_WORD}|{NON_WORD}\z", "")
+    plain = F.regexp_replace("inner", NON_WORD, "")
+    words = tokens.select(inner.alias("inner")).where("inner != ''").select(
+        lowercase(plain).alias("word"), (plain != F.col("inner")).alias("joined")).groupBy("joined", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    words = corpus.save(words, "joined_and_known_words")
+    return split_words(words.where("joined").select("word"), words.where("not joined").select("word", "n"))
+
+
 def word_rank_shift(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """``word, rank_q1, n_q1, rank_q2, n_q2`` for words in the top of either quarter."""
     import datetime as dt
