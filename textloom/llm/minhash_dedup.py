@@ -5,9 +5,9 @@ and value pairs.  Two documents above the match threshold agree on most
 coordinates, so they also share one of the rarest ones; only those few are
 joined (a prefix filter), and a value that no other document has is never
 read again.  The documents on one posting list are first compared with the
-list's most typical member, then with other single members as long as that
-often finds links.  What is connected by then is skipped; only pairs between
-different groups are still compared.  Every link is confirmed on full sets.
+list's most typical member, then with other single members as long as many
+pairs are left and that often finds links.  What is connected by then is
+skipped; only pairs between different groups are still compared.  Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ POSTED = 32
 # Agreeing coordinates, of POSTED and of COORDINATES, that pairs at 0.8 reach but for about one in 10,000.
 MIN_POSTED_MATCHES = 17
 MAX_MISMATCHES = 26
+# Once posting lists hold no more meetings of different groups than this for each posting, all are compared.
+MEETINGS_PER_POSTING = 256
 
 _MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SETS = "doc_id long, n_shingles long, set1 long, set2 long"
@@ -154,11 +156,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in (*_MARKS, "posted")]).withColumn(
         "node", F.monotonically_increasing_id()), "shingle_sets")
 
-    posts = kept_table(_prefix_posts(nodes), "postings")
+    lists = kept_table(_prefix_posts(nodes), "postings").withColumn("group", F.col("a.node"))
     sets = _SetTable(texts, nodes, shingle_words, similarity_percent)
-    links, groups, turn = [], None, 0
+    links, bound, turn = [], MEETINGS_PER_POSTING * lists.count(), 0
     while True:
-        lists = _open_lists(posts, groups)
         leader = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "a.node")
         leaders = lists.groupBy("place", "value").agg(
             F.max(F.struct(leader.alias("rank"), "group", "a")).alias("top")).select(
@@ -166,11 +167,11 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         pairs = _candidates(lists.join(leaders, ["place", "value"]), similarity_percent)
         found = sets.confirmed(pairs)
         links.append(found)
-        groups = kept_table(connected_components(reduce(DataFrame.union, links)), "groups")
+        lists = kept_table(_open_lists(lists, _merged_groups(found)), "open_lists")
         turn += 1
-        if found.count() <= 0.1 * pairs.count():
+        meetings = lists.select("place", "value", "meetings").distinct().agg(F.sum("meetings")).first()[0] or 0
+        if meetings <= bound or found.count() <= 0.1 * pairs.count():
             break
-    lists = _open_lists(posts, groups)
     others = lists.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
     links.append(sets.confirmed(_candidates(
         lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity_percent)))
@@ -178,7 +179,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
     equal = linkable.join(nodes.select(*same, "first_id"), same).select(
         F.col("doc_id").alias("src"), F.col("first_id").alias("dst")).where("src != dst")
     ids = nodes.select(F.col("node"), "first_id")
-    named = reduce(DataFrame.union, links).join(ids.toDF("src", "a"), "src").join(ids.toDF("dst", "b"), "dst").select(
+    found = reduce(DataFrame.union, links).select("src", "dst")
+    named = found.join(ids.toDF("src", "a"), "src").join(ids.toDF("dst", "b"), "dst").select(
         F.col("a").alias("src"), F.col("b").alias("dst"))
     parts = connected_components(named.union(equal)).withColumnRenamed("node", "doc_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
@@ -206,21 +208,40 @@ def _prefix_posts(nodes: DataFrame) -> DataFrame:
         "p.place", "p.value", "weight", F.struct("node", "n_shingles", *_MARKS).alias("a"))
 
 
-def _open_lists(posts: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The posting lists whose documents are not all in one group yet, with each document's ``group``."""
-    if groups is None:
-        return posts.withColumn("group", F.col("a.node"))
-    grouped = posts.join(groups, F.col("a.node") == F.col("node"), "left").select(
-        *posts.columns, F.coalesce("component", "a.node").alias("group"))
-    split = grouped.groupBy("place", "value").agg(
-        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("place", "value")
+def _open_lists(lists: DataFrame, merged: DataFrame) -> DataFrame:
+    """The posting lists whose documents are not all in one group yet, with each document's new ``group``.
+
+    ``meetings`` is the number of pairs between different groups on the list.
+    """
+    grouped = lists.drop("meetings").join(merged.withColumnRenamed("one", "group"), "group", "left").withColumn(
+        "group", F.coalesce("low", "group")).drop("low")
+    split = grouped.groupBy("place", "value", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("place", "value").agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("meetings")).where("meetings > 0")
     return grouped.join(split, ["place", "value"])
 
 
+def _merged_groups(found: DataFrame) -> DataFrame:
+    """``one, low``: what group becomes part of which after the links ``found`` between groups.
+
+    Each group takes the smallest group at most two links away, which joins all
+    that a posting list's leader is linked with.  Members of one group are
+    always connected, but what is connected may still be in several groups.
+    """
+    ends = found.select(F.explode(F.array(
+        F.struct(F.col("group").alias("one"), "other"),
+        F.struct(F.col("other").alias("one"), F.col("group").alias("other")))).alias("e")).select("e.*").distinct()
+    near = ends.groupBy("one").agg(F.least("one", F.min("other")).alias("low"))
+    return ends.join(near.withColumnRenamed("one", "other"), "other").groupBy("one").agg(F.min("low").alias("low"))
+
+
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``src, dst`` of documents that meet, belong to different groups and may match."""
+    """Distinct pairs ``src, dst`` of documents that meet, belong to different groups and may match.
+
+    ``group`` and ``other`` are the smaller and the larger one of their groups.
+    """
     pairs = meetings.where((F.col("group") != F.col("other")) & _may_match("a", "b", percent)).select(
-        F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"))
+        F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst"),
+        F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"))
     return kept_table(pairs.distinct(), "candidate_pairs")
 
 
@@ -243,7 +264,7 @@ class _SetTable:
         both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
         common = F.size(F.array_intersect("a", "b"))
         union = F.size("a") + F.size("b") - common
-        return kept_table(both.where(common * 100 >= union * self.percent).select("src", "dst"), "near_pairs")
+        return kept_table(both.where(common * 100 >= union * self.percent).select(*pairs.columns), "near_pairs")
 
     def _made(self, wanted: DataFrame) -> DataFrame:
         same = ["n_shingles", "set1", "set2"]
