@@ -47,6 +47,27 @@ def test_published_notices_of_the_gpl_family(spark):
     assert all(r.n_base == (r.doc_id != "") for r in found)
 
 
+def test_published_short_notices(spark):
+    redistribution = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    lesser = ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+              "either version 2.1 of the License")
+    texts = {
+        "apache-2.0": "// SPDX-License-Identifier: Apache-2.0",
+        "mit-notice": "# SPDX-License-Identifier: MIT",
+        "gpl-2.0": "/* SPDX-License-Identifier: GPL-2.0-only */",
+        "gpl,lgpl-2.1": lesser,
+        "cc-by-4.0": "under a Creative Commons Attribution 4.0 International License.",
+        "cc-by-sa-4.0": "under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "bsd,bsd-2-clause": redistribution + " ... other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY",
+        "bsd,bsd-3-clause": redistribution + " ... materials provided with the distribution.\n3. Neither the name of the copyright "
+                            "holder nor the names of its contributors may be used to endorse or promote products derived "
+                            "from this software without specific prior written permission.\nTHIS SOFTWARE IS PROVIDED BY",
+        "": "a license identifier by 2 0",
+    }
+    found = scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {label: label for label in texts}
+
+
 def test_source_mix(spark):
     mix = mix_sources(table(spark)).select("row.source", "row.text", "size", "source_size", "target", "taken").collect()
     sizes, taken, target = Counter(), Counter(), {}

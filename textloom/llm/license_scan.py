@@ -31,25 +31,48 @@ BASE_PHRASES = (
 # A label may have several wordings.
 NOTICES = (
     ("agpl-3.0", "[gnu affero general public license] version 3"),
+    ("agpl-3.0", "[spdx license identifier agpl 3 0]"),
     ("apache-2.0", "licensed under the [apache license version 2 0]"),
+    ("apache-2.0", "[spdx license identifier apache 2 0]"),
     ("bsd", "[redistribution and use in source and binary forms] with or without modification are permitted"),
+    ("bsd-2-clause", "[materials provided with the distribution this software is provided by]"),
+    ("bsd-2-clause", "[spdx license identifier bsd 2 clause]"),
+    ("bsd-3-clause", "[contributors may be used to endorse or promote products] derived from this software"),
+    ("bsd-3-clause", "[spdx license identifier bsd 3 clause]"),
     ("cc-by-4.0", "licensed under [cc by 4 0]"),
+    ("cc-by-4.0", "[creative commons attribution 4 0]"),
+    ("cc-by-4.0", "[spdx license identifier cc by 4 0]"),
     ("cc-by-nc-4.0", "licensed under [cc by nc 4 0]"),
+    ("cc-by-nc-4.0", "[creative commons attribution noncommercial 4 0]"),
+    ("cc-by-nc-4.0", "[spdx license identifier cc by nc 4 0]"),
     ("cc-by-sa-4.0", "licensed under [cc by sa 4 0]"),
+    ("cc-by-sa-4.0", "[creative commons attribution sharealike 4 0]"),
+    ("cc-by-sa-4.0", "[spdx license identifier cc by sa 4 0]"),
     ("gpl-2.0", "under the [gnu general public license version 2]"),
     ("gpl-2.0", "[gnu general public license] as published by the free software foundation either [version 2]"),
     ("gpl-2.0", "[gnu general public license] as published by the free software foundation [version 2]"),
+    ("gpl-2.0", "[spdx license identifier gpl 2 0]"),
     ("gpl-3.0", "under the [gnu general public license version 3]"),
     ("gpl-3.0", "[gnu general public license] as published by the free software foundation either [version 3]"),
     ("gpl-3.0", "[gnu general public license] as published by the free software foundation [version 3]"),
+    ("gpl-3.0", "[spdx license identifier gpl 3 0]"),
     ("isc", "[permission to use copy modify and or distribute this software] for any purpose"),
+    ("isc", "[spdx license identifier isc]"),
+    ("lgpl-2.1", "under the [gnu lesser general public license version 2 1]"),
+    ("lgpl-2.1", "[gnu lesser general public license] as published by the free software foundation either [version 2 1]"),
+    ("lgpl-2.1", "[gnu lesser general public license] as published by the free software foundation [version 2 1]"),
+    ("lgpl-2.1", "[spdx license identifier lgpl 2 1]"),
     ("lgpl-3.0", "under the [gnu lesser general public license version 3]"),
     ("lgpl-3.0", "[gnu lesser general public license] as published by the free software foundation either [version 3]"),
     ("lgpl-3.0", "[gnu lesser general public license] as published by the free software foundation [version 3]"),
+    ("lgpl-3.0", "[spdx license identifier lgpl 3 0]"),
     ("mit-notice", "released under the [mit license]"),
+    ("mit-notice", "[spdx license identifier mit]"),
     ("mit-text", "[permission is hereby granted free of charge] to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the [mozilla public license v 2 0]"),
+    ("mpl-2.0", "[spdx license identifier mpl 2 0]"),
     ("unlicense", "this is [free and unencumbered software] released into the public domain"),
+    ("unlicense", "[spdx license identifier unlicense]"),
 )
 
 
