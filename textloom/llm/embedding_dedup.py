@@ -1,13 +1,14 @@
-"""Near-duplicate vectors by random hyperplanes and several hash tables.
-
-The signs of a vector's products with random directions form its key in each
-table.  The chance that two vectors share a key depends on their angle only,
-so the number of tables follows from the key width: vectors at the threshold
-meet in at least one table with a fixed probability, at any size of the
-corpus.  Vectors that meet are compared by their exact cosine.  A large bucket
-is split into blocks, and each pair of blocks is compared by itself.  Each
-pair counts only in the first table in which it meets, and only link counts
-and one edge per vector leave a task, never the pairs.
+"""Near-duplicate vectors by learnt binary codes and several hash tables.
+
+Iterative quantisation turns the axes so that few vectors lie close to where a
+bit changes; the sides that a vector lies on are its code.  Stretches of the
+code are its keys in several hash tables.  How many tables there are follows
+from the key width: sampled vectors and partners made at the threshold have to
+meet in at least one table, at any size of the corpus.  Vectors that meet are
+compared by their exact cosine.  A large bucket is split into blocks, and each
+pair of blocks is compared by itself.  Each pair counts only in the first
+table in which it meets, and only link counts and one edge per vector leave a
+task, never the pairs.  Vectors of each length have codes of their own.
 """
 
 from __future__ import annotations
@@ -26,44 +27,70 @@ from textloom.operators.components import connected_components
 from textloom.sources.tables import table_path
 
 BLOCK_ROWS = 512
-
-
 # What it costs to send a vector to one table, in comparisons of two vectors.
 SEND_COST = 64
+# Bits to choose keys from, and steps of fitting each rotation.
+CODE_BITS, FITTING_STEPS = 2048, 20
+# Lengths with fewer vectors need no codes: all of them are compared.
+FEW_ROWS = 1_000
 
 
 @dataclass
 class BinaryCodes:
-    """Random ``directions``, whose signs are the bits, for each of ``n_tables`` keys."""
+    """``axes`` of learnt rotations; a bit tells on which side of its axis' ``centre`` a vector lies."""
 
-    directions: np.ndarray
+    axes: np.ndarray
+    centre: np.ndarray
     n_tables: int
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The key of each vector in each table."""
-        width = self.directions.shape[1] // self.n_tables
-        bits = (units @ self.directions > 0).reshape(len(units), self.n_tables, width)
+        width = self.axes.shape[1] // self.n_tables
+        bits = (units @ self.axes > self.centre).reshape(len(units), self.n_tables, width)
         return (bits @ (1 << np.arange(width, dtype=np.int64))).astype(np.int32)
 
 
+def balanced_rotation(centred: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A rotation after which the rows of ``centred`` lie close to the corners of a cube."""
+    rotation = np.linalg.qr(rng.normal(size=(centred.shape[1],) * 2))[0]
+    for _ in range(FITTING_STEPS):
+        corners = np.where(centred @ rotation > 0, 1.0, -1.0)
+        left, _, right = np.linalg.svd(centred.T @ corners)
+        rotation = left @ right
+    return rotation
+
+
 def learn_codes(units: np.ndarray, n_rows: int, threshold: float = 0.95, meet: float = 0.99,
                 seed: int = 5) -> BinaryCodes:
     """Choose the key width that costs least for ``n_rows`` vectors like the sample ``units``.
 
     A wider key leaves fewer vectors to compare but needs more tables.  Each
-    width gets as many tables as it takes for two vectors at the threshold to
-    meet with a probability of at least ``meet``.
+    width gets as many tables as it takes for the share ``meet`` of the
+    sampled vectors to meet a partner at the threshold.
     """
-    widths = np.arange(32)
-    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** widths
-    with np.errstate(divide="ignore"):
-        n_tables = np.maximum(1, np.ceil(np.log(1 - meet) / np.log1p(-together)))
+    rng = np.random.default_rng(seed)
+    size = units.shape[1]
+    mean = units.mean(0)
+    axes = np.hstack([balanced_rotation(units - mean, rng) for _ in range(-(-CODE_BITS // size))])
+    centre = mean @ axes
+    away = rng.normal(size=units.shape)
+    away -= np.einsum("ij,ij->i", away, units)[:, None] * units
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    partners = threshold * units + np.sqrt(max(0.0, 1 - threshold ** 2)) * away
+    same = (units @ axes > centre) == (partners @ axes > centre)
     pairs = np.triu_indices(len(units), 1)
     same_bit = 1 - np.arccos(np.clip((units @ units.T)[pairs], -1, 1)) / np.pi
-    compared = np.array([n_rows * (same_bit ** w).mean() if len(same_bit) else 0.0 for w in widths])
-    width = int(np.argmin(n_tables * (SEND_COST + compared)))
-    directions = np.random.default_rng(seed).normal(size=(units.shape[1], int(n_tables[width]) * width))
-    return BinaryCodes(directions, int(n_tables[width]))
+    best, width, n_tables = float(SEND_COST + n_rows), 0, 1
+    for w in range(1, 32):
+        tables = same.shape[1] // w
+        met = np.logical_or.accumulate(same[:, :tables * w].reshape(len(same), tables, w).all(2), axis=1).mean(0)
+        if met[-1] < meet:
+            break
+        needed = int(np.argmax(met >= meet)) + 1
+        cost = needed * (SEND_COST + n_rows * float((same_bit ** w).mean() if len(same_bit) else 0.0))
+        if cost < best:
+            best, width, n_tables = cost, w, needed
+    return BinaryCodes(axes[:, :width * n_tables], centre[:width * n_tables], n_tables)
 
 
 def _units(vectors: pa.Array, n: int) -> np.ndarray:
@@ -73,14 +100,23 @@ def _units(vectors: pa.Array, n: int) -> np.ndarray:
     return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """The rows of each length of vector, in their order."""
+    lengths = rows["length"].to_numpy()
+    for length in np.unique(lengths):
+        yield int(length), rows.filter(pa.array(lengths == length))
+
+
 def _keyed(codes: Broadcast):
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                keys = codes.value.keys(_units(batch["vector"], batch.num_rows))
+            for length, rows in _by_length(batch):
+                n = rows.num_rows
+                known = codes.value.get(length)
+                keys = known.keys(_units(rows["vector"], n)) if known else np.zeros((n, 1), np.int32)
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "keys"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "keys"])
     return key
 
 
@@ -94,15 +130,18 @@ def _linked(threshold: float):
             changes = np.flatnonzero(meeting[1:] != meeting[:-1])
             cut = int(changes[-1]) + 1 if len(changes) else 0
             if cut:
-                yield _links(table.slice(0, cut), threshold)
+                yield from (_links(rows, threshold) for _, rows in _by_length(table.slice(0, cut)))
             rest = table.slice(cut).combine_chunks().to_batches()[0] if cut < len(table) else None
         if rest is not None:
-            yield _links(pa.Table.from_batches([rest]), threshold)
+            yield from (_links(rows, threshold) for _, rows in _by_length(pa.Table.from_batches([rest])))
     return link
 
 
 def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
-    """Per row with links, their weighted number and the smallest vector it is joined to here."""
+    """Per row with links, their weighted number and the smallest vector it is joined to here.
+
+    All vectors in ``rows`` have one length.
+    """
     rows = rows.combine_chunks()
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     meeting, side, place = rows["meeting"].to_numpy(), rows["side"].to_numpy(), rows["place"].to_numpy()
@@ -146,10 +185,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
     Vectors with a cosine of at least ``threshold`` in double precision are
     linked.  ``n_links`` counts the other rows linked directly;
     ``component_id`` is the smallest identifier reachable.  Vectors that are
-    null, zero, of another length than most, or that hold a null or a
-    non-finite number, link with nothing, and so do rows without an
-    identifier.  Equal vectors are compared once.  The key width is chosen on
-    about ``sample_rows`` rows; every row is indexed.
+    null, empty or zero, or that hold a null or a non-finite number, link with
+    nothing, and so do rows without an identifier.  Vectors link only with
+    others of their length.  Equal vectors are compared once.  The codes of
+    each length are learnt on about ``sample_rows`` rows; every row is indexed.
     """
     spark = vectors.sparkSession
     kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
@@ -160,33 +199,29 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
     distinct = rows.where(sound).groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     singles = kept_table(distinct.select("vec_id", "copies", "vector"), "distinct_vectors")
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    common = singles.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(
-        F.desc("n"), "width").first()
-    if common is None:
-        return alone
-    singles = singles.where(F.size("vector") == common.width)
+    singles = singles.withColumn("length", F.size("vector"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(11), "vec_id"), 11) / F.lit(float(1 << 53))
-    sample = singles.where(draw < min(1.0, sample_rows / common.n)).select("vector").limit(2 * sample_rows).toArrow()
-    if not len(sample):
-        sample = singles.select("vector").limit(sample_rows).toArrow()
-    codes = spark.sparkContext.broadcast(
-        learn_codes(_units(sample["vector"].combine_chunks(), len(sample)), common.n, threshold))
+    learnt = {}
+    for length, n in singles.groupBy("length").count().where(F.col("count") >= FEW_ROWS).collect():
+        sample = singles.where((F.col("length") == length) & (draw < min(1.0, sample_rows / n))).select(
+            "vector").limit(2 * sample_rows).toArrow()
+        learnt[length] = learn_codes(_units(sample["vector"].combine_chunks(), len(sample)), n, threshold)
+    codes = spark.sparkContext.broadcast(learnt)
     keyed = kept_table(singles.mapInArrow(
-        _keyed(codes), f"vec_id long, copies long, vector {kind}, keys array<int>"), "vector_codes")
+        _keyed(codes), f"vec_id long, copies long, vector {kind}, length int, keys array<int>"), "vector_codes")
 
-    buckets = keyed.select(F.posexplode("keys").alias("place", "key")).groupBy("place", "key").agg(
+    bucket = ["length", "place", "key"]
+    buckets = keyed.select("length", F.posexplode("keys").alias("place", "key")).groupBy(*bucket).agg(
         F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = keyed.select("*", F.posexplode("keys").alias("place", "key")).join(buckets, ["place", "key"])
+    placed = keyed.select("*", F.posexplode("keys").alias("place", "key")).join(buckets, bucket)
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
     meets = placed.withColumn("blocks", blocks).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = meets.select(
-        "vec_id", "copies", "vector", "keys", "place",
+        "vec_id", "copies", "vector", "length", "keys", "place",
         F.when(F.col("own") == F.col("other"), -1).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-        F.xxhash64("place", "key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
+        F.xxhash64(*bucket, F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
     links = kept_table(meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
         _linked(threshold), "vec_id long, n long, root long"), "vector_links")
 
