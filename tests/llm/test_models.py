@@ -34,6 +34,17 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_part_of_a_text_teaches_its_language(spark):
+    header = "12 " * 400
+    kinds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "en", "öl", "ge"]}
+    data = [(i, header + _language(i, s), k, None, 0, None, None, None) for k, s in kinds.items() for i in range(30)]
+    samples = training_texts(table(spark, data))
+    assert all(samples[k].count(data[i][1][-100:]) == 1 for k, i in (("aa", 0), ("bb", 30)))
+    assert {k: len(v) for k, v in training_texts(table(spark, data), passages=3).items()}.keys() == kinds.keys()
+    docs = spark.createDataFrame([(k, _language(99, s)) for k, s in kinds.items()], "doc_id string, text string")
+    assert all(r.lang_pred == r.doc_id for r in identify_languages(docs, fit_languages(samples)).collect())
+
+
 def test_toxicity(spark):
     # "grumblefex" stands for an insult; it is made up for this test.
     texts = [_language(i, ["ka", "to", "mi", "ru", "sol"]) for i in range(300)]
@@ -95,6 +106,25 @@ def test_near_vectors(spark):
     assert near_vectors(empty).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(300, 16))
+    long = [(c + rng.normal(scale=0.02, size=16)).tolist() for c in centres for _ in range(4)]
+    data = list(enumerate([[1.0, 2.0], [1.0, 2.0], *long, [2.0, 4.0], [-1.0, 0.0, 0.5], [-2.0, 0.0, 1.0], [3.0]]))
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    sizes = {len(v) for _, v in data}
+    for size in sizes:
+        ids = np.array([i for i, v in data if len(v) == size])
+        units = np.array([v for _, v in data if len(v) == size])
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        near = units @ units.T >= 0.95
+        assert [found[i].n_links for i in ids] == (near.sum(1) - 1).tolist()
+        reach = near
+        for _ in range(5):
+            reach = reach @ reach
+        assert [found[i].component_id for i in ids] == ids[reach.argmax(1)].tolist()
+
+
 def test_vectors_at_the_threshold_meet_at_any_table_size():
     rng = np.random.default_rng(4)
     units, aside = rng.normal(size=(2, 2000, 64))

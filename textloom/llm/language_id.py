@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm.tables import documents
@@ -138,19 +140,24 @@ def fit_languages(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(list(samples), symbol_of, tables)
 
 
-def training_texts(docs: DataFrame, rows: int = 400, chars: int = 300) -> dict[str, str]:
-    """A bounded sample per language: ``rows`` labelled texts, up to ``chars`` characters of each.
+def training_texts(docs: DataFrame, passages: int = 400, chars: int = 300) -> dict[str, str]:
+    """A bounded sample per language: ``passages`` labelled passages of up to ``chars`` characters.
 
-    The rows are those with the smallest hash of their text, one per distinct
-    text.  The bound holds for fitting only.
+    Every labelled text is cut into passages from end to end, and each distinct
+    passage is as likely to be drawn.  The draw depends on the passage alone,
+    so reruns agree.  The bound holds for fitting only.
     """
     cut = docs.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", 1, chars).alias("text"))
-    first = Window.partitionBy("lang").orderBy("draw", "text")
-    drawn = cut.withColumn("rank", F.dense_rank().over(first)).where(F.col("rank") <= rows).distinct()
+        "lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))).alias("text")).select(
+        "lang", "text", F.xxhash64("text").alias("draw"))
+    known = cut.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()
+    share = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
+    limits = [(F.col("lang") == r.lang) & (share < 2 * passages / max(1, r.n)) for r in known]
     samples: dict[str, list[str]] = {}
-    for row in drawn.orderBy("lang", "rank").collect():
-        samples.setdefault(row.lang, []).append(row.text)
+    for row in cut.where(reduce(or_, limits, F.lit(False))).distinct().orderBy("lang", "draw", "text").toLocalIterator():
+        some = samples.setdefault(row.lang, [])
+        if len(some) < passages:
+            some.append(row.text)
     return {lang: "\n".join(texts) for lang, texts in samples.items()}
 
 
