@@ -1,15 +1,18 @@
 """The feed jobs give the same final tables however arrivals are batched, across restarts."""
 
 import os
+import time
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from textloom.plans import streams
 from textloom.plans.corpus import Corpus
-from textloom.sources.tables import read_table
-from textloom.streaming.feed import FeedJob, read_feed_stream
+from textloom.sources.tables import LINE_FEED, read_table
+from textloom.streaming.feed import ALL_OUTPUTS, FeedJob, read_feed_stream
 
 
 def _write_arrival_slices(spark, data_dir, folder, n_slices):
@@ -35,54 +38,63 @@ def _stream_files(spark, src_paths, watched):
                 with open(os.path.join(path, name), "rb") as src, \
                         open(os.path.join(watched, f"{os.path.basename(path)}-{i:03d}.parquet"), "wb") as dst:
                     dst.write(src.read())
+                time.sleep(0.01)  # streams take files in the order of their times
 
 
-def test_batched_and_restarted_feed_matches_one_batch(spark, sf001, tmp_path):
+def _assert_final_tables(job, data_dir):
+    for found, sql in (
+            (job.events(), streams.STREAM_DEDUP_SQL), (job.late_rows(), streams.STREAM_LATE_ROWS_SQL),
+            (job.counts(), streams.STREAM_WORD_COUNTS_SQL), (job.index(), streams.STREAM_INDEX_SQL),
+            (job.words(), streams.STREAM_NEW_WORDS_SQL), (job.top_words(), streams.STREAM_TOP_WORDS_SQL),
+            (job.trending(), streams.STREAM_TRENDING_SQL), (job.sessions(), streams.STREAM_SESSIONS_SQL)):
+        assert_same(found, sql, data_dir)
+
+
+def _forget_last_commit(root, query):
+    """Leave the query's folder as if Spark had stopped just before its last batch was committed."""
+    commits = os.path.join(root, "_checkpoints", query, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_batched_stopped_and_replayed_feed_matches_one_batch(spark, sf001, tmp_path):
     slices = _write_arrival_slices(spark, sf001, str(tmp_path / "slices"), 4)
     watched = str(tmp_path / "incoming")
-    corpus = Corpus(spark, sf001)
+    stopwords = Corpus(spark, sf001).stopwords
     root = str(tmp_path / "job")
-    job = FeedJob(spark, root, corpus.stopwords)
     _stream_files(spark, slices[:2], watched)
-    first = job.run(read_feed_stream(spark, watched))
-    assert first == 1
+    FeedJob(spark, root, stopwords).run(read_feed_stream(spark, watched))
+    for query in ("events", *ALL_OUTPUTS):
+        _forget_last_commit(root, query)
     _stream_files(spark, slices[2:], watched)
-    job = FeedJob(spark, root, corpus.stopwords)
-    last = job.run(read_feed_stream(spark, watched))
-    assert last == 3
-    job.finish(last)
-    assert_same(job.events(last), streams.STREAM_DEDUP_SQL, sf001)
-    assert_same(job.counts(last), streams.STREAM_WORD_COUNTS_SQL, sf001)
-    assert_same(job.index(last), streams.STREAM_INDEX_SQL, sf001)
-    assert_same(job.words(last), streams.STREAM_NEW_WORDS_SQL, sf001)
-    assert_same(job.top_words(last), streams.STREAM_TOP_WORDS_SQL, sf001)
-    assert_same(job.trending(last), streams.STREAM_TRENDING_SQL, sf001)
-    late = job.late_rows(last)
-    assert late.where((F.unix_micros("arrival_time") - F.unix_micros("event_time")) <= 3_600_000_000).count() == 0
-
-
-def test_replayed_batch_leaves_the_same_state(spark, sf001, tmp_path):
-    corpus = Corpus(spark, sf001)
-    feed = read_table(spark, sf001, "line_feed")
-    cut = feed.select(F.expr("percentile_approx(unix_micros(arrival_time), 0.5)")).collect()[0][0]
-    first = feed.where(F.unix_micros("arrival_time") <= cut)
-    second = feed.where(F.unix_micros("arrival_time") > cut)
-    job = FeedJob(spark, str(tmp_path / "job"), corpus.stopwords)
-    job.process(first, 0)
-    job.process(first, 0)
-    job.process(second, 1)
-    job.process(second, 1)
-    job.finish(1)
-    assert_same(job.events(1), streams.STREAM_DEDUP_SQL, sf001)
-    assert_same(job.counts(1), streams.STREAM_WORD_COUNTS_SQL, sf001)
-    assert_same(job.index(1), streams.STREAM_INDEX_SQL, sf001)
-    assert_same(job.top_words(1), streams.STREAM_TOP_WORDS_SQL, sf001)
+    job = FeedJob(spark, root, stopwords)
+    job.run(read_feed_stream(spark, watched))
+    job.finish()
+    _assert_final_tables(job, sf001)
 
 
 def test_batches_out_of_arrival_order_are_refused(spark, sf001, tmp_path):
-    feed = read_table(spark, sf001, "line_feed")
-    cut = feed.select(F.expr("percentile_approx(unix_micros(arrival_time), 0.5)")).collect()[0][0]
+    slices = _write_arrival_slices(spark, sf001, str(tmp_path / "slices"), 2)
+    watched = str(tmp_path / "incoming")
     job = FeedJob(spark, str(tmp_path / "job"), [], outputs=())
-    job.process(feed.where(F.unix_micros("arrival_time") > cut), 0)
-    with pytest.raises(ValueError, match="arrival_time"):
-        job.process(feed.where(F.unix_micros("arrival_time") <= cut), 1)
+    _stream_files(spark, slices[1:], watched)
+    job.run(read_feed_stream(spark, watched))
+    _stream_files(spark, slices[:1], watched)
+    with pytest.raises(StreamingQueryException, match="arrival_time"):
+        job.run(read_feed_stream(spark, watched))
+
+
+def test_sessions_end_after_more_than_the_gap(spark, tmp_path):
+    start = datetime(2026, 1, 1, 12)
+    minutes = {1: [0, 60, 120, 181], 2: [30]}
+    rows = [(10 * s + i, s, i, "two words" if i else None, start + timedelta(minutes=m), start + timedelta(minutes=m))
+            for s, times in minutes.items() for i, m in enumerate(times)]
+    spark.createDataFrame(rows, LINE_FEED).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    job = FeedJob(spark, str(tmp_path / "job"), [], outputs=("sessions",))
+    job.run(read_feed_stream(spark, str(tmp_path / "feed")))
+    job.finish()
+    found = {(r.stream_id, (r.session_end - r.session_start).seconds // 60, r.n_lines, r.n_tokens)
+             for r in job.sessions().collect()}
+    assert found == {(1, 120, 3, 4), (1, 0, 1, 2), (2, 0, 1, 0)}

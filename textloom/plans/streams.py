@@ -29,56 +29,57 @@ def feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return path, "*.parquet"
 
 
-def run_feed(spark: SparkSession, data_dir: str, outputs) -> tuple[FeedJob, int]:
-    """Stream the feed of ``data_dir`` through a new job folder; returns (job, last step)."""
+def run_feed(spark: SparkSession, data_dir: str, *outputs: str) -> FeedJob:
+    """Stream the whole feed of ``data_dir`` through a job in a new folder."""
     corpus = Corpus(spark, data_dir)
     job = FeedJob(spark, corpus.new_dir("feed"), corpus.stopwords, outputs=outputs)
     folder, pattern = feed_location(spark, data_dir)
-    step = job.run(read_feed_stream(spark, folder, file_glob=pattern))
-    job.finish(step)
-    return job, step
+    job.run(read_feed_stream(spark, folder, file_glob=pattern))
+    job.finish()
+    return job
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without redeliveries: each event's first arrival, all columns."""
-    job, step = run_feed(spark, data_dir, outputs=())
-    return job.events(step)
+    return run_feed(spark, data_dir).events()
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, n``: running clean-token counts after the whole feed."""
-    job, step = run_feed(spark, data_dir, outputs=("counts",))
-    return job.counts(step)
+    return run_feed(spark, data_dir, "counts").counts()
 
 
 def stream_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """``stream_id, word, postings``: sequence numbers of the lines holding each word."""
-    job, step = run_feed(spark, data_dir, outputs=("index",))
-    return job.index(step)
+    return run_feed(spark, data_dir, "index").index()
 
 
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, first_event_id, first_event_time``: each word's earliest event."""
-    job, step = run_feed(spark, data_dir, outputs=("words",))
-    return job.words(step)
+    return run_feed(spark, data_dir, "words").words()
 
 
 def stream_windowed_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``window_start, rank, word, n``: top ten words per event-time hour, late rows set aside."""
-    job, step = run_feed(spark, data_dir, outputs=("windows",))
-    return job.top_words(step)
+    return run_feed(spark, data_dir, "windows").top_words()
 
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``window_start, word, n, prev_n``: words at least tripling from the previous hour."""
-    job, step = run_feed(spark, data_dir, outputs=("windows",))
-    return job.trending(step)
+    return run_feed(spark, data_dir, "windows").trending()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose first arrival came more than an hour after they were written, all columns."""
-    job, step = run_feed(spark, data_dir, outputs=("late",))
-    return job.late_rows(step)
+    return run_feed(spark, data_dir).late_rows()
+
+
+def stream_writing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stream_id, session_start, session_end, n_lines, n_tokens``: when each source wrote, and how much.
+
+    A pause of more than an hour begins a new session; late rows are set aside.
+    """
+    return run_feed(spark, data_dir, "sessions").sessions()
 
 
 # Reference SQL (DuckDB) over the feed, stating the final results.
@@ -123,3 +124,18 @@ SELECT c.window_start, c.word, c.n, coalesce(p.n, 0)::BIGINT AS prev_n
 FROM ontime c LEFT JOIN ontime p ON p.word = c.word AND p.window_start = c.window_start - INTERVAL 1 HOUR
 WHERE NOT regexp_full_match(c.word, '\p{Nd}+') AND c.n >= 5 AND c.n >= 3 * coalesce(p.n, 0)
 """
+
+STREAM_SESSIONS_SQL = _FEED_SQL + r""",
+punctual AS (
+  SELECT stream_id, event_time, event_id, coalesce(len(regexp_extract_all(
+           line, '[^\s\p{Z}\x0B\x1C-\x1F\x85]+')), 0) AS n
+  FROM ev WHERE epoch_us(arrival_time) - epoch_us(event_time) <= 3600000000),
+breaks AS (
+  SELECT *, coalesce(epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 3600000000, true)::INT AS begins
+  FROM punctual WINDOW w AS (PARTITION BY stream_id ORDER BY event_time, event_id)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY stream_id ORDER BY event_time, event_id) AS session FROM breaks)
+SELECT stream_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*)::BIGINT AS n_lines, sum(n)::BIGINT AS n_tokens
+FROM numbered GROUP BY stream_id, session
+"""

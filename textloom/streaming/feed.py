@@ -1,39 +1,56 @@
 """Structured Streaming over an arriving line feed.
 
-``FeedJob`` reads the feed with ``readStream`` and handles every micro-batch
-in ``foreachBatch``.  Its state lives in Parquet tables under one folder,
-one version per batch id:
-
-* ``events``  - the first arrival of every event (also the seen-id state);
-* ``counts``  - running word counts;
-* ``index``   - each batch's postings per (stream_id, word), merged when read;
-* ``words``   - each word's earliest event;
-* ``wcounts`` - per-hour word counts of windows still open;
-* ``top`` / ``trend`` - results of windows, written once each window closes;
-* ``late``    - rows that arrived too late for window results;
-* ``progress`` - how far arrivals have come.  Files must land in arrival order.
-
-A batch reads the state of the previous batch id and writes its own
-versions, so when Spark replays a batch after a failure the batch rewrites
-exactly the same folders: results are exactly-once and independent of how
-arrivals were cut into batches.  The stream's own progress is kept in the
-checkpoint folder, so a stopped job restarts after its last committed batch.
+``FeedJob`` is a chain of streaming queries with Spark's own keyed state:
+
+1. ``events``: redelivered lines are left out.  The state holds each event's
+   first arrival, so a batch looks up only the events it brings.  New events
+   are appended to a table, and those that arrived late also to ``late``.
+2. Each output streams the table of events:
+   * ``counts``   - running word counts; a batch appends the words it changed;
+   * ``words``    - each word's earliest event, kept in the same way;
+   * ``index``    - each batch's postings per (stream_id, word);
+   * ``windows``  - words per hour, once the watermark has passed the hour:
+     ``top`` and ``trend``;
+   * ``sessions`` - writing sessions per source, once they cannot grow.
+
+Every query keeps its progress and state in its own checkpoint folder.  A
+batch that Spark replays after a failure writes the same folder again, so
+the tables do not depend on how arrivals were cut into batches, nor on stops.
+Files must land in order of ``arrival_time``.
+
+The watermark loses no line: a line that is not late was written at most the
+allowed delay before it arrived, and so after the watermark of all earlier
+arrivals.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textloom.functions.text import clean_tokens, is_marker
-from textloom.sources.store import CommitLog
+from textloom.functions.text import clean_tokens, is_marker, tokenize
+from textloom.operators.frequency import top_k_per_group
 from textloom.sources.tables import LINE_FEED
 
-HOUR_US = 3_600_000_000
-ALL_OUTPUTS = ("counts", "index", "words", "windows")
+ALL_OUTPUTS = ("counts", "index", "words", "windows", "sessions")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Tables that the job writes, besides the events and the late ones.
+TABLES = {
+    "counts": "word string, n long",
+    "index": "stream_id long, word string, postings array<long>",
+    "words": "word string, first_event_id long, first_event_time timestamp",
+    "top": "window_start timestamp, rank int, word string, n long",
+    "trend": "window_start timestamp, word string, n long, prev_n long",
+    "sessions": "stream_id long, session_start timestamp, session_end timestamp, n_lines long, n_tokens long",
+}
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -45,9 +62,33 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
             .parquet(folder))
 
 
-def _delay():
-    """Microseconds between writing and arrival."""
-    return F.unix_micros("arrival_time") - F.unix_micros("event_time")
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, not in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def end_of_feed():
+    """A time after every event: a row that carries it closes all windows and sessions."""
+    return F.lit("9999-01-01").cast("timestamp")
+
+
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Per event of a streamed feed: ``e`` its first arrival, and when it came.
+
+    Within a batch ``current_timestamp`` is constant, also when it is replayed.
+    ``first_batch`` and ``latest.batch`` are thus equal for events never seen before.
+    """
+    batch = F.unix_micros("_batch")
+    return feed.withColumn("_batch", F.current_timestamp()).groupBy("event_id").agg(
+        F.min_by(F.struct(*LINE_FEED.fieldNames()), "arrival_time").alias("e"),
+        F.min(batch).alias("first_batch"),
+        F.min(F.struct((-batch).alias("minus_batch"), "arrival_time")).alias("latest"))
 
 
 class FeedJob:
@@ -55,198 +96,176 @@ class FeedJob:
 
     def __init__(self, spark: SparkSession, root: str, stopwords: list[str],
                  outputs=ALL_OUTPUTS, late_hours: int = 1, top_k: int = 10,
-                 trend_min_n: int = 5, trend_ratio: int = 3):
+                 trend_min_n: int = 5, trend_ratio: int = 3, session_gap_minutes: int = 60):
         self.spark = spark
         self.root = root
         self.stopwords = stopwords
-        self.outputs = set(outputs)
-        self.late_us = late_hours * HOUR_US
+        self.outputs = tuple(outputs)
+        self.late_seconds = late_hours * 3600
         self.top_k = top_k
         self.trend_min_n = trend_min_n
         self.trend_ratio = trend_ratio
+        self.session_gap_minutes = session_gap_minutes
 
-    # --- state folders ---------------------------------------------------
-    def _path(self, name: str, step: int | None = None) -> str:
-        base = os.path.join(self.root, name)
-        return base if step is None else os.path.join(base, f"step={step}")
+    # --- tables: one folder per batch --------------------------------------
+    def _path(self, *names: str) -> str:
+        return os.path.join(self.root, *names)
 
     def _write(self, df: DataFrame, name: str, step: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, step))
-
-    def _read(self, name: str, step: int, schema: T.StructType) -> DataFrame:
-        if step < 0:
+        df.write.mode("overwrite").parquet(self._path(name, f"step={step}"))
+
+    def _table(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """All rows that batches wrote to ``name``; none before the first batch."""
+        try:
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self._path(name))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name, step))
 
-    def _read_before(self, name: str, step: int, schema: T.StructType) -> DataFrame:
-        """Union of all versions of ``name`` older than ``step``."""
-        if step <= 0:
-            return self.spark.createDataFrame([], schema)
-        paths = [self._path(name, s) for s in range(step)]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    # --- one micro-batch ----------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        step = int(batch_id)
-        horizon = self._advance(batch, step)
-        firsts = batch.groupBy("event_id").agg(
-            F.min_by(F.struct(*LINE_FEED.fieldNames()), "arrival_time").alias("e")).select("e.*")
-        ids = firsts.select("event_id")
-        seen = self._read_before("events", step, LINE_FEED).select("event_id").join(
-            ids, "event_id", "left_semi")
-        new = firsts.join(seen, "event_id", "left_anti")
-        self._write(new, "events", step)
-        new = self.spark.read.schema(LINE_FEED).parquet(self._path("events", step))
-        tokens = new.select("event_id", "stream_id", "seq", "event_time", "arrival_time",
-                            F.explode(clean_tokens("line", self.stopwords)).alias("word"))
-        if "counts" in self.outputs:
-            self._update_counts(tokens, step)
-        if "index" in self.outputs:
-            self._update_index(tokens, step)
-        if "words" in self.outputs:
-            self._update_words(tokens, step)
-        if "windows" in self.outputs:
-            self._update_windows(tokens, step, horizon)
-        if self.outputs & {"late", "windows"}:
-            self._write(new.where(_delay() > self.late_us), "late", step)
-        CommitLog(self.spark, self.root).commit(step)
-
-    def _advance(self, batch: DataFrame, step: int) -> int | None:
-        """How far arrivals have come; a batch with rows from before the last one is refused."""
-        last = self._read("progress", step - 1, PROGRESS).first()
-        before = last.max_arrival_us if last else None
-        times = batch.select(F.unix_micros("arrival_time").alias("t")).agg(
-            F.min("t").alias("low"), F.max("t").alias("high")).first()
-        if before is not None and times.low is not None and times.low < before:
-            raise ValueError("the feed's files are not in order of arrival_time")
-        horizon = max((t for t in (before, times.high) if t is not None), default=None)
-        self._write(self.spark.createDataFrame([(horizon,)], PROGRESS), "progress", step)
-        return horizon
-
-    def _update_counts(self, tokens: DataFrame, step: int) -> None:
-        delta = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
-        prev = self._read("counts", step - 1, COUNTS)
-        merged = prev.join(delta, "word", "full_outer").select(
-            "word", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("n"))
-        self._write(merged, "counts", step)
-
-    def _update_index(self, tokens: DataFrame, step: int) -> None:
-        """Append this batch's postings; the table is the merge of all batches' postings.
-
-        Writing only the batch keeps each batch's work proportional to the
-        batch, however large the index grows.
-        """
-        fresh = tokens.where(~is_marker("word")).groupBy("stream_id", "word").agg(
-            F.collect_list("seq").alias("postings"))
-        self._write(fresh, "index", step)
-
-    def _update_words(self, tokens: DataFrame, step: int) -> None:
-        fresh = tokens.where(~is_marker("word")).select(
-            "word", F.struct(F.col("event_time").alias("t"), F.col("event_id").alias("id")).alias("f"))
-        prev = self._read("words", step - 1, WORDS).select(
-            "word", F.struct(F.col("first_event_time").alias("t"), F.col("first_event_id").alias("id")).alias("f"))
-        merged = prev.unionByName(fresh).groupBy("word").agg(F.min("f").alias("f"))
-        self._write(merged.select("word", F.col("f.id").alias("first_event_id"),
-                                  F.col("f.t").alias("first_event_time")), "words", step)
-
-    def _update_windows(self, tokens: DataFrame, step: int, horizon: int | None) -> None:
-        on_time = tokens.where(_delay() <= self.late_us)
-        start_us = F.floor(F.unix_micros("event_time") / HOUR_US) * HOUR_US
-        delta = on_time.groupBy(start_us.alias("start_us"), "word").agg(F.count(F.lit(1)).alias("d"))
-        prev = self._read("wcounts", step - 1, WCOUNTS)
-        merged = prev.join(delta, ["start_us", "word"], "full_outer").select(
-            "start_us", "word", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("n"))
-        self._close_windows(merged, step, horizon)
-
-    def _close_windows(self, counts: DataFrame, step: int, horizon: int | None) -> None:
-        """Emit windows that can no longer change; keep the rest (and one more hour) as state."""
-        if horizon is None:
-            closed = counts.where(F.lit(True))
-            keep = counts.where(F.lit(False))
-        else:
-            end_us = F.col("start_us") + HOUR_US
-            closed = counts.where(end_us + self.late_us <= horizon)
-            keep = counts.where(end_us + self.late_us + HOUR_US > horizon)
-        emitted = self._read_before("emitted", step, EMITTED)
-        fresh = closed.join(emitted, "start_us", "left_anti")
-        self._write(fresh.select("start_us").distinct(), "emitted", step)
-        self._write(self._top_words(fresh), "top", step)
-        self._write(self._trending(fresh, counts), "trend", step)
-        self._write(keep, "wcounts", step)
-
-    def _top_words(self, closed: DataFrame) -> DataFrame:
-        from textloom.operators.frequency import top_k_per_group
-
-        ranked = top_k_per_group(closed.where(F.col("n") > 0), ["start_us"], self.top_k)
-        return ranked.select(F.timestamp_micros("start_us").alias("window_start"), "rank", "word", "n")
-
-    def _trending(self, closed: DataFrame, counts: DataFrame) -> DataFrame:
-        prev = counts.select((F.col("start_us") + HOUR_US).alias("start_us"), "word",
-                             F.col("n").alias("prev_n"))
-        cur = closed.where(~is_marker("word"))
-        joined = cur.join(prev, ["start_us", "word"], "left").fillna(0, ["prev_n"])
-        hot = joined.where((F.col("n") >= self.trend_min_n)
-                           & (F.col("n") >= self.trend_ratio * F.col("prev_n")))
-        return hot.select(F.timestamp_micros("start_us").alias("window_start"), "word", "n",
-                          F.col("prev_n").cast("long"))
-
-    # --- driving the stream ---------------------------------------------------
-    def run(self, stream: DataFrame) -> int:
-        """Process everything available now; returns the last batch id (or -1)."""
-        query = (stream.writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", self._path("_checkpoint"))
-                 .trigger(availableNow=True).start())
+    def _horizon(self, step: int) -> int | None:
+        """The latest arrival up to batch ``step``, or None if that batch has not ended."""
+        row = self._table(f"progress/step={step}", "max_arrival_us long").first()
+        return row.max_arrival_us if row else None
+
+    # --- running -------------------------------------------------------------
+    def _drain(self, stream: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]) -> None:
+        """Process everything available now in a query with its own checkpoint."""
+        with state_on_disk(self.spark):
+            query = (stream.writeStream.outputMode(mode).foreachBatch(write)
+                     .option("checkpointLocation", self._path("_checkpoints", name))
+                     .trigger(availableNow=True).start())
         query.awaitTermination()
-        return self.last_step()
 
-    def last_step(self) -> int:
-        """The id of the last batch whose state is complete, or -1."""
-        last = CommitLog(self.spark, self.root).last()
-        return -1 if last is None else last
+    def run(self, stream: DataFrame) -> None:
+        """Bring all tables up to date with what has arrived."""
+        self._drain(first_arrivals(stream), "events", "update", self.add_events)
+        self._update_outputs()
 
-    def finish(self, step: int) -> None:
-        """End of input: close every window still open, as one more step."""
-        if "windows" not in self.outputs:
+    def finish(self) -> None:
+        """The feed has ended: emit the windows and sessions still open."""
+        if not {"windows", "sessions"} & set(self.outputs):
             return
-        counts = self._read("wcounts", step, WCOUNTS)
-        self._close_windows(counts, step + 1, None)
+        closing = self.spark.range(1).select(*(
+            (end_of_feed() if f.dataType == T.TimestampType() else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in LINE_FEED))
+        closing.write.mode("ignore").parquet(self._path("events", "end"))
+        self._update_outputs()
 
-    # --- results ----------------------------------------------------------------
-    def events(self, step: int) -> DataFrame:
-        return self._read_before("events", step + 1, LINE_FEED)
+    def add_events(self, batch: DataFrame, step: int) -> None:
+        """Append a batch's new events.
 
-    def counts(self, step: int) -> DataFrame:
-        return self._read("counts", step, COUNTS).where(F.col("n") > 0)
+        Streams read this table, so a replayed batch that ended before only brings the state up to date.
+        """
+        if self._horizon(step) is not None:
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        before = self._horizon(step - 1)
+        batch = batch.select("e", "first_batch", "latest").persist()
+        came = F.unix_micros("latest.arrival_time")
+        low, high = batch.agg(F.min(came), F.max(came)).first()
+        if before is not None and low is not None and low < before:
+            raise ValueError("the feed's files are not in order of arrival_time")
+        new = batch.where(F.col("first_batch") == -F.col("latest.minus_batch")).select("e.*")
+        self._write(new, "events", step)
+        self._write(new.where(~self._on_time()), "late", step)
+        batch.unpersist()
+        horizon = max((t for t in (before, high) if t is not None), default=0)
+        self._write(self.spark.createDataFrame([(horizon,)], "max_arrival_us long"), "progress", step)
+
+    def _update_outputs(self) -> None:
+        events = self.spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", "true") \
+            .parquet(self._path("events"))
+        for output in self.outputs:
+            getattr(self, f"_update_{output}")(events)
+
+    def _words(self, events: DataFrame) -> DataFrame:
+        """Events by clean token; the outer explode keeps wordless events until the watermark has seen them."""
+        return events.withColumn("word", F.explode_outer(clean_tokens("line", self.stopwords))) \
+            .where(F.col("word").isNotNull())
+
+    def _on_time(self):
+        return F.unix_micros("arrival_time") - F.unix_micros("event_time") <= self.late_seconds * 1_000_000
+
+    def _punctual(self, events: DataFrame) -> DataFrame:
+        """Events that are not late, with a watermark that none of them can miss."""
+        return events.where(self._on_time()).withWatermark("event_time", f"{self.late_seconds} seconds")
+
+    # --- outputs ---------------------------------------------------------------
+    def _update_counts(self, events: DataFrame) -> None:
+        counts = self._words(events).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        self._drain(counts, "counts", "update", lambda batch, step: self._write(batch, "counts", step))
+
+    def _update_words(self, events: DataFrame) -> None:
+        earliest = self._words(events).where(~is_marker("word")).groupBy("word").agg(
+            F.min(F.struct("event_time", "event_id")).alias("f"))
+        found = earliest.select("word", F.col("f.event_id").alias("first_event_id"),
+                                F.col("f.event_time").alias("first_event_time"))
+        self._drain(found, "words", "update", lambda batch, step: self._write(batch, "words", step))
+
+    def _update_index(self, events: DataFrame) -> None:
+        def add_postings(batch: DataFrame, step: int) -> None:
+            self._write(batch.groupBy("stream_id", "word").agg(F.collect_list("seq").alias("postings")), "index", step)
+
+        words = self._words(events).where(~is_marker("word")).select("stream_id", "word", "seq")
+        self._drain(words, "index", "append", add_postings)
+
+    def _update_windows(self, events: DataFrame) -> None:
+        """Count words over pairs of hours, so that an hour closes together with the counts before it."""
+        hour = F.date_trunc("hour", "event_time")
+        pairs = self._words(self._punctual(events)).withColumn("pair", F.window("event_time", "2 hours", "1 hour"))
+        current = hour > F.col("pair.start")
+        counts = pairs.withColumn("current", current).groupBy("pair", "word").agg(
+            F.count_if("current").alias("n"), F.count_if(~F.col("current")).alias("prev_n"))
+        self._drain(counts, "windows", "append", self._add_windows)
+
+    def _add_windows(self, counts: DataFrame, step: int) -> None:
+        closed = counts.where(F.col("n") > 0).select(
+            (F.col("pair.start") + F.expr("interval 1 hour")).alias("window_start"), "word", "n", "prev_n").persist()
+        top = top_k_per_group(closed, ["window_start"], self.top_k)
+        self._write(top.select("window_start", "rank", "word", "n"), "top", step)
+        self._write(closed.where(~is_marker("word") & (F.col("n") >= self.trend_min_n)
+                                 & (F.col("n") >= self.trend_ratio * F.col("prev_n"))), "trend", step)
+        closed.unpersist()
+
+    def _update_sessions(self, events: DataFrame) -> None:
+        """A session ends where the source's next line comes more than the gap later."""
+        lines = self._punctual(events).where(F.col("event_time") < end_of_feed())
+        gap = F.session_window("event_time", f"{self.session_gap_minutes} minutes")
+        sessions = lines.withColumn("n", F.coalesce(F.size(tokenize("line")), F.lit(0))).groupBy("stream_id", gap).agg(
+            F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("n_lines"), F.sum("n").alias("n_tokens")).drop("session_window")
+        self._drain(sessions, "sessions", "append", lambda batch, step: self._write(batch, "sessions", step))
 
-    def index(self, step: int) -> DataFrame:
-        """The index after ``step``: every batch's postings merged per (stream_id, word)."""
-        parts = self._read_before("index", step + 1, INDEX)
-        return parts.groupBy("stream_id", "word").agg(
+    # --- results ----------------------------------------------------------------
+    def events(self) -> DataFrame:
+        """Each event's first arrival."""
+        return self._table("events", LINE_FEED).where(F.col("event_time") < end_of_feed())
+
+    def late_rows(self) -> DataFrame:
+        """The events that arrived too late for windows and sessions."""
+        return self._table("late", LINE_FEED)
+
+    def counts(self) -> DataFrame:
+        """``word, n``; counts only grow, so a word's largest one is the latest."""
+        return self._table("counts", TABLES["counts"]).groupBy("word").agg(F.max("n").alias("n"))
+
+    def words(self) -> DataFrame:
+        """``word, first_event_id, first_event_time``: each word's earliest event."""
+        first = F.min(F.struct("first_event_time", "first_event_id")).alias("f")
+        return self._table("words", TABLES["words"]).groupBy("word").agg(first).select(
+            "word", "f.first_event_id", "f.first_event_time")
+
+    def index(self) -> DataFrame:
+        """``stream_id, word, postings``: the postings of all batches, merged."""
+        return self._table("index", TABLES["index"]).groupBy("stream_id", "word").agg(
             F.sort_array(F.flatten(F.collect_list("postings"))).alias("postings"))
 
-    def words(self, step: int) -> DataFrame:
-        return self._read("words", step, WORDS)
-
-    def top_words(self, step: int) -> DataFrame:
-        return self._read_before("top", step + 2, TOP)
-
-    def trending(self, step: int) -> DataFrame:
-        return self._read_before("trend", step + 2, TREND)
-
-    def late_rows(self, step: int) -> DataFrame:
-        return self._read_before("late", step + 1, LINE_FEED)
+    def top_words(self) -> DataFrame:
+        return self._table("top", TABLES["top"])
 
+    def trending(self) -> DataFrame:
+        return self._table("trend", TABLES["trend"])
 
-COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-INDEX = T.StructType([T.StructField("stream_id", T.LongType()), T.StructField("word", T.StringType()),
-                      T.StructField("postings", T.ArrayType(T.LongType()))])
-WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("first_event_id", T.LongType()),
-                      T.StructField("first_event_time", T.TimestampType())])
-WCOUNTS = T.StructType([T.StructField("start_us", T.LongType()), T.StructField("word", T.StringType()),
-                        T.StructField("n", T.LongType())])
-PROGRESS = T.StructType([T.StructField("max_arrival_us", T.LongType())])
-EMITTED = T.StructType([T.StructField("start_us", T.LongType())])
-TOP = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("rank", T.IntegerType()),
-                    T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-TREND = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
-                      T.StructField("n", T.LongType()), T.StructField("prev_n", T.LongType())])
+    def sessions(self) -> DataFrame:
+        return self._table("sessions", TABLES["sessions"])
