@@ -70,8 +70,7 @@ def test_batched_stopped_and_replayed_feed_matches_one_batch(spark, sf001, tmp_p
         _forget_last_commit(root, query)
     _stream_files(spark, slices[2:], watched)
     job = FeedJob(spark, root, stopwords)
-    job.run(read_feed_stream(spark, watched))
-    job.finish()
+    job.run(read_feed_stream(spark, watched), ended=True)
     _assert_final_tables(job, sf001)
 
 
@@ -93,8 +92,7 @@ def test_sessions_end_after_more_than_the_gap(spark, tmp_path):
             for s, times in minutes.items() for i, m in enumerate(times)]
     spark.createDataFrame(rows, LINE_FEED).coalesce(1).write.parquet(str(tmp_path / "feed"))
     job = FeedJob(spark, str(tmp_path / "job"), [], outputs=("sessions",))
-    job.run(read_feed_stream(spark, str(tmp_path / "feed")))
-    job.finish()
+    job.run(read_feed_stream(spark, str(tmp_path / "feed")), ended=True)
     found = {(r.stream_id, (r.session_end - r.session_start).seconds // 60, r.n_lines, r.n_tokens)
              for r in job.sessions().collect()}
     assert found == {(1, 120, 3, 4), (1, 0, 1, 2), (2, 0, 1, 0)}

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators import index as I
 from textloom.operators import lines as L
-from textloom.operators.frequency import count_words, rank_words
+from textloom.operators.frequency import count_words, rank_words, top_k_report
+from textloom.sources.tables import write_table
 from textloom.sources.textfiles import read_text_folder
 
 
@@ -31,3 +32,21 @@ def rank_folder_words(spark: SparkSession, path: str, stopwords: Iterable[str],
     clean = folder_clean_lines(spark, path, stopwords).where(F.col("line_no").isNotNull())
     tokens = F.slice("clean", 2, F.size("clean")) if labelled else F.col("clean")
     return rank_words(count_words(clean.select(F.explode(tokens).alias("word"))))
+
+
+def save_folder_index(spark: SparkSession, path: str, out: str, stopwords: Iterable[str],
+                      labelled: bool = False) -> DataFrame:
+    """Write the folder's index as a Parquet table at ``out``, sorted within its parts, and read it back."""
+    return write_table(index_folder(spark, path, stopwords, labelled), out, order=["file_id", "word"])
+
+
+def save_folder_ranking(spark: SparkSession, path: str, out: str, stopwords: Iterable[str], labelled: bool = False,
+                        ks: Sequence[int] = (20, 10)) -> tuple[DataFrame, DataFrame]:
+    """Write two tables below ``out`` and read them back.
+
+    ``ranking`` holds every word in the order of its rank; ``top_words`` holds
+    ``k, rank, word, n``, the ``k`` most frequent words for every ``k`` of ``ks``.
+    """
+    ranking = write_table(rank_folder_words(spark, path, stopwords, labelled), f"{out}/ranking", order=["rank"])
+    top_words = write_table(top_k_report(ranking.select("word", "n"), ks), f"{out}/top_words", order=["k", "rank"])
+    return ranking, top_words

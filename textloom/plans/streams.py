@@ -34,8 +34,7 @@ def run_feed(spark: SparkSession, data_dir: str, *outputs: str) -> FeedJob:
     corpus = Corpus(spark, data_dir)
     job = FeedJob(spark, corpus.new_dir("feed"), corpus.stopwords, outputs=outputs)
     folder, pattern = feed_location(spark, data_dir)
-    job.run(read_feed_stream(spark, folder, file_glob=pattern))
-    job.finish()
+    job.run(read_feed_stream(spark, folder, file_glob=pattern), ended=True)
     return job
 
 

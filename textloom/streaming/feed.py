@@ -137,20 +137,21 @@ class FeedJob:
                      .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def run(self, stream: DataFrame) -> None:
-        """Bring all tables up to date with what has arrived."""
-        self._drain(first_arrivals(stream), "events", "update", self.add_events)
-        self._update_outputs()
+    def run(self, stream: DataFrame, ended: bool = False) -> None:
+        """Bring all tables up to date with what has arrived.
 
-    def finish(self) -> None:
-        """The feed has ended: emit the windows and sessions still open."""
-        if not {"windows", "sessions"} & set(self.outputs):
-            return
-        closing = self.spark.range(1).select(*(
-            (end_of_feed() if f.dataType == T.TimestampType() else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in LINE_FEED))
-        closing.write.mode("ignore").parquet(self._path("events", "end"))
-        self._update_outputs()
+        If the feed has ``ended``, the windows and sessions still open are emitted too.
+        """
+        self._drain(first_arrivals(stream), "events", "update", self.add_events)
+        if ended:
+            closing = self.spark.range(1).select(*(
+                (end_of_feed() if f.dataType == T.TimestampType() else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in LINE_FEED))
+            closing.write.mode("ignore").parquet(self._path("events", "end"))
+        events = self.spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", "true") \
+            .parquet(self._path("events"))
+        for output in self.outputs:
+            getattr(self, f"_update_{output}")(events)
 
     def add_events(self, batch: DataFrame, step: int) -> None:
         """Append a batch's new events.
@@ -173,12 +174,6 @@ class FeedJob:
         horizon = max((t for t in (before, high) if t is not None), default=0)
         self._write(self.spark.createDataFrame([(horizon,)], "max_arrival_us long"), "progress", step)
 
-    def _update_outputs(self) -> None:
-        events = self.spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", "true") \
-            .parquet(self._path("events"))
-        for output in self.outputs:
-            getattr(self, f"_update_{output}")(events)
-
     def _words(self, events: DataFrame) -> DataFrame:
         """Events by clean token; the outer explode keeps wordless events until the watermark has seen them."""
         return events.withColumn("word", F.explode_outer(clean_tokens("line", self.stopwords))) \
