@@ -5,8 +5,8 @@ and value pairs.  Two documents above the match threshold agree on most
 coordinates, so they also share one of the rarest ones; only those few are
 joined (a prefix filter), and a value that no other document has is never
 read again.  The documents on one posting list are first compared with the
-list's most typical member, then with other single members as long as many
-pairs are left and that often finds links.  What is connected by then is
+list's most typical member, then with other single members as long as that
+often finds links.  What is connected by then is
 skipped; only pairs between different groups are still compared.  Every link is confirmed on full sets.
 """
 
@@ -29,8 +29,6 @@ POSTED = 32
 # Agreeing coordinates, of POSTED and of COORDINATES, that pairs at 0.8 reach but for about one in 10,000.
 MIN_POSTED_MATCHES = 17
 MAX_MISMATCHES = 26
-# Once posting lists hold no more meetings of different groups than this for each posting, all are compared.
-MEETINGS_PER_POSTING = 256
 
 _MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SETS = "doc_id long, n_shingles long, set1 long, set2 long"
@@ -158,7 +156,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
 
     lists = kept_table(_prefix_posts(nodes), "postings").withColumn("group", F.col("a.node"))
     sets = _SetTable(texts, nodes, shingle_words, similarity_percent)
-    links, bound, turn = [], MEETINGS_PER_POSTING * lists.count(), 0
+    links, turn = [], 0
     while True:
         leader = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "a.node")
         leaders = lists.groupBy("place", "value").agg(
@@ -169,8 +167,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         links.append(found)
         lists = kept_table(_open_lists(lists, _merged_groups(found)), "open_lists")
         turn += 1
-        meetings = lists.select("place", "value", "meetings").distinct().agg(F.sum("meetings")).first()[0] or 0
-        if meetings <= bound or found.count() <= 0.1 * pairs.count():
+        if found.count() <= 0.1 * pairs.count():
             break
     others = lists.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
     links.append(sets.confirmed(_candidates(
