@@ -85,3 +85,21 @@ def test_near_duplicates(spark):
     data = rows() + chain
     assert ordered(near_duplicates(table(spark, data)).collect()) == ordered(_components(data))
     assert near_duplicates(table(spark, [])).count() == 0
+
+
+def test_near_duplicates_read_the_texts_twice(spark):
+    """Once for their signatures and once for their full sets, however many turns the comparison takes."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    texts, text = [], prose(50, 200).split()
+    for i in range(30):  # each text is close to the next one only
+        text[i * 6:i * 6 + 6] = [f"new{i}"] * 6
+        texts.append((i, " ".join(text)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    near_duplicates(docs).collect()
+    assert reads.value == 2 * len(texts)

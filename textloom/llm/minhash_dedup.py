@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
         "node", F.monotonically_increasing_id()), "shingle_sets")
 
     lists = kept_table(_prefix_posts(nodes), "postings").withColumn("group", F.col("a.node"))
-    sets = _SetTable(texts, nodes, shingle_words, similarity_percent)
+    # Every pair comes from these lists, so the texts are read for their documents once, not again in each turn.
+    sets = _shingle_sets(texts, nodes.join(lists.select("a.node"), "node", "left_semi"), shingle_words)
     links, turn = [], 0
     while True:
         leader = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "a.node")
@@ -163,15 +164,15 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, shingle_words
             F.max(F.struct(leader.alias("rank"), "group", "a")).alias("top")).select(
             "place", "value", F.col("top.group").alias("other"), F.col("top.a").alias("b"))
         pairs = _candidates(lists.join(leaders, ["place", "value"]), similarity_percent)
-        found = sets.confirmed(pairs)
+        found = _confirmed(pairs, sets, similarity_percent)
         links.append(found)
         lists = kept_table(_open_lists(lists, _merged_groups(found)), "open_lists")
         turn += 1
         if found.count() <= 0.1 * pairs.count():
             break
     others = lists.select("place", "value", F.col("group").alias("other"), F.col("a").alias("b"))
-    links.append(sets.confirmed(_candidates(
-        lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity_percent)))
+    pairs = _candidates(lists.join(others, ["place", "value"]).where(F.col("a.node") > F.col("b.node")), similarity_percent)
+    links.append(_confirmed(pairs, sets, similarity_percent))
 
     equal = linkable.join(nodes.select(*same, "first_id"), same).select(
         F.col("doc_id").alias("src"), F.col("first_id").alias("dst")).where("src != dst")
@@ -242,34 +243,21 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     return kept_table(pairs.distinct(), "candidate_pairs")
 
 
-class _SetTable:
-    """Full shingle sets of the documents that occur in candidate pairs; each is made once."""
-
-    def __init__(self, texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int):
-        self.texts, self.nodes, self.words, self.percent = texts, nodes, shingle_words, percent
-        self.sets: list[DataFrame] = []
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``src, dst`` whose sets overlap enough."""
-        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        for known in self.sets:
-            wanted = wanted.join(known.select("node"), "node", "left_anti")
-        wanted = kept_table(wanted, "wanted_sets")
-        if not self.sets or not wanted.isEmpty():
-            self.sets.append(self._made(wanted))
-        sets = reduce(DataFrame.union, self.sets)
-        both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
-        common = F.size(F.array_intersect("a", "b"))
-        union = F.size("a") + F.size("b") - common
-        return kept_table(both.where(common * 100 >= union * self.percent).select(*pairs.columns), "near_pairs")
-
-    def _made(self, wanted: DataFrame) -> DataFrame:
-        same = ["n_shingles", "set1", "set2"]
-        named = self.nodes.select("node", F.col("first_id").alias("doc_id"), *same).join(wanted, "node")
-        texts = self.texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi")
-        full = texts.mapInArrow(_full_sets(self.words), f"{_SETS}, shingles array<long>")
-        return kept_table(full.join(named, ["doc_id", *same]).dropDuplicates(["node"]).select("node", "shingles"),
-                          "full_sets")
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingles``: the full sets of the ``wanted`` nodes, made in one pass over the texts."""
+    same = ["n_shingles", "set1", "set2"]
+    named = wanted.select("node", F.col("first_id").alias("doc_id"), *same)
+    chosen = texts.join(named.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = chosen.mapInArrow(_full_sets(shingle_words), f"{_SETS}, shingles array<long>")
+    return kept_table(full.join(named, ["doc_id", *same]).dropDuplicates(["node"]).select("node", "shingles"), "full_sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose full sets overlap enough."""
+    both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
+    common = F.size(F.array_intersect("a", "b"))
+    union = F.size("a") + F.size("b") - common
+    return kept_table(both.where(common * 100 >= union * percent).select(*pairs.columns), "near_pairs")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
