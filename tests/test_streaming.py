@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.corpus_builder import write_corpus
 from tests.oracle import assert_same
 from textloom.plans import streams
 from textloom.plans.corpus import Corpus
@@ -85,6 +86,28 @@ def test_batches_out_of_arrival_order_are_refused(spark, sf001, tmp_path):
         job.run(read_feed_stream(spark, watched))
 
 
+@pytest.fixture(scope="module")
+def overlapping_feed(spark, tmp_path_factory):
+    """A feed of two part files that cover the same hours; lines made up for the test."""
+    folder = write_corpus(spark, str(tmp_path_factory.mktemp("overlap")), {1: ("plain", ["one"])}, stop_words=["the"])
+    start = datetime(2026, 1, 1, 12)
+    rows = [(i, i % 3, i, f"the kite {i % 7} kite", start + timedelta(minutes=9 * i),
+             start + timedelta(minutes=9 * i + (90 if i % 10 == 4 else 1))) for i in range(60)]
+    again = [(*r[:5], r[5] + timedelta(minutes=30)) for r in rows[::5]]
+    path = os.path.join(folder, "line_feed.parquet")
+    for part, mode in ((rows[::2] + again[1::2], "overwrite"), (rows[1::2] + again[::2], "append")):
+        spark.createDataFrame(part, LINE_FEED).coalesce(1).write.mode(mode).parquet(path)
+    spark.createDataFrame([(1, "one")], "doc_id long, text string").write.parquet(os.path.join(folder, "documents.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_dedup_feed, streams.STREAM_DEDUP_SQL),
+])
+def test_part_files_may_overlap_in_arrival_time(spark, overlapping_feed, job, sql):
+    assert_same(job(spark, overlapping_feed), sql, overlapping_feed)
+
+
 def test_sessions_end_after_more_than_the_gap(spark, tmp_path):
     start = datetime(2026, 1, 1, 12)
     minutes = {1: [0, 60, 120, 181], 2: [30]}

@@ -30,11 +30,14 @@ def feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def run_feed(spark: SparkSession, data_dir: str, *outputs: str) -> FeedJob:
-    """Stream the whole feed of ``data_dir`` through a job in a new folder."""
+    """Stream the whole feed of ``data_dir`` through a job in a new folder.
+
+    A table's part files are in no order of arrival, so one batch takes them all.
+    """
     corpus = Corpus(spark, data_dir)
     job = FeedJob(spark, corpus.new_dir("feed"), corpus.stopwords, outputs=outputs)
     folder, pattern = feed_location(spark, data_dir)
-    job.run(read_feed_stream(spark, folder, file_glob=pattern), ended=True)
+    job.run(read_feed_stream(spark, folder, file_glob=pattern, files_per_batch=None), ended=True)
     return job
 
 
