@@ -108,6 +108,7 @@ def overlapping_feed(spark, tmp_path_factory):
     (streams.stream_new_words, streams.STREAM_NEW_WORDS_SQL),
     (streams.stream_trending_words, streams.STREAM_TRENDING_SQL),
     (streams.stream_windowed_top_words, streams.STREAM_TOP_WORDS_SQL),
+    (streams.stream_word_counts, streams.STREAM_WORD_COUNTS_SQL),
 ])
 def test_part_files_may_overlap_in_arrival_time(spark, overlapping_feed, job, sql):
     assert_same(job(spark, overlapping_feed), sql, overlapping_feed)
