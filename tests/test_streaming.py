@@ -109,6 +109,7 @@ def overlapping_feed(spark, tmp_path_factory):
     (streams.stream_trending_words, streams.STREAM_TRENDING_SQL),
     (streams.stream_windowed_top_words, streams.STREAM_TOP_WORDS_SQL),
     (streams.stream_word_counts, streams.STREAM_WORD_COUNTS_SQL),
+    (streams.stream_writing_sessions, streams.STREAM_SESSIONS_SQL),
 ])
 def test_part_files_may_overlap_in_arrival_time(spark, overlapping_feed, job, sql):
     assert_same(job(spark, overlapping_feed), sql, overlapping_feed)
