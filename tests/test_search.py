@@ -3,9 +3,12 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.corpus_builder import T0, write_corpus
 from textloom.operators.vocabulary import words_matching, words_within
+from textloom.plans import index
 from textloom.plans.corpus import Corpus
 from textloom.plans.search import asked_words, closest_places, misspelt_lookups, searchable_words
 
@@ -68,3 +71,17 @@ def test_closest_places(spark):
     table = spark.createDataFrame(rows, "file_id long, pos long, word string, line_no long")
     found = closest_places(table, spark.createDataFrame([(q,) for q in queries], "query array<string>")).collect()
     assert sorted(map(tuple, found)) == sorted(wanted)
+
+
+@pytest.mark.parametrize("job", [index.phrase_lookup])
+def test_a_word_asked_often_is_looked_up_once(spark, tmp_path, capsys, job):
+    """The lookups are listed last, so that no shuffle carries each place once per lookup."""
+    folder = write_corpus(spark, str(tmp_path), {1: ("plain", ["red kite", "blue kite"])}, stop_words=["the"],
+                          lookups=[(i, "Kite", T0) for i in range(50)])
+    found = job(spark, folder)
+    assert sorted(r.lookup_id for r in found.collect()) == sorted(
+        list(range(50)) * (1 if job is index.lookup_postings else 2))
+    capsys.readouterr()
+    found.explain()
+    last, *before = capsys.readouterr().out.split("inline(lookups", 1)
+    assert before and "Exchange" not in last
