@@ -73,7 +73,7 @@ def test_closest_places(spark):
     assert sorted(map(tuple, found)) == sorted(wanted)
 
 
-@pytest.mark.parametrize("job", [index.phrase_lookup, index.lookup_all_terms])
+@pytest.mark.parametrize("job", [index.phrase_lookup, index.lookup_all_terms, index.lookup_postings])
 def test_a_word_asked_often_is_looked_up_once(spark, tmp_path, capsys, job):
     """The lookups are listed last, so that no shuffle carries each place once per lookup."""
     folder = write_corpus(spark, str(tmp_path), {1: ("plain", ["red kite", "blue kite"])}, stop_words=["the"],
