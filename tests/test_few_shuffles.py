@@ -18,5 +18,9 @@ def folder(spark, tmp_path_factory):
         (i, "verse" if i % 2 else "ledger", T0) for i in texts], lookups=[(1, "river kite", T0), (2, "amber", T0)])
 
 
+def test_genres_are_scored_from_saved_terms(spark, folder):
+    assert "Aggregate" not in plan_of(learning.genre_classifier(spark, folder))
+
+
 def test_clusters_are_found_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.kmeans_file_clusters(spark, folder, k=2))
