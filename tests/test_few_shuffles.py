@@ -22,5 +22,9 @@ def test_genres_are_scored_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.genre_classifier(spark, folder))
 
 
+def test_languages_are_scored_from_saved_terms(spark, folder):
+    assert "Aggregate" not in plan_of(learning.language_identifier(spark, folder))
+
+
 def test_clusters_are_found_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.kmeans_file_clusters(spark, folder, k=2))
