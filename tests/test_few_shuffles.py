@@ -28,3 +28,7 @@ def test_languages_are_scored_from_saved_terms(spark, folder):
 
 def test_clusters_are_found_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.kmeans_file_clusters(spark, folder, k=2))
+
+
+def test_topics_are_found_from_saved_terms(spark, folder):
+    assert "Aggregate" not in plan_of(learning.lda_topics(spark, folder, k=2))
