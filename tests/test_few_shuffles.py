@@ -3,7 +3,7 @@
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
-from textloom.plans import learning
+from textloom.plans import learning, search
 
 
 def plan_of(df):
@@ -32,3 +32,11 @@ def test_clusters_are_found_from_saved_terms(spark, folder):
 
 def test_topics_are_found_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.lda_topics(spark, folder, k=2))
+
+
+def test_scores_are_summed_where_the_words_of_a_file_are(spark, folder):
+    found = search.ranked_search(spark, folder)
+    found.collect()
+    assert "RepartitionByExpression [file_id" in plan_of(found)
+    assert "hashpartitioning(query_id" not in "".join(
+        line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "file_id" in line.split("hashpartitioning")[-1])
