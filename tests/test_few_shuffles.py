@@ -3,7 +3,8 @@
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
-from textloom.plans import learning, search
+from textloom.plans import graph, learning, search
+from textloom.plans.corpus import Corpus
 
 
 def plan_of(df):
@@ -40,3 +41,9 @@ def test_scores_are_summed_where_the_words_of_a_file_are(spark, folder):
     assert "RepartitionByExpression [file_id" in plan_of(found)
     assert "hashpartitioning(query_id" not in "".join(
         line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "file_id" in line.split("hashpartitioning")[-1])
+
+
+def test_word_graphs_come_from_saved_pairs(spark, folder):
+    nodes, edges = graph.adjacency(Corpus(spark, folder))
+    assert "Window" not in plan_of(nodes) and "Aggregate" not in plan_of(edges)
+    assert edges.where("src = 'kite' AND dst = 'amber'").count() == edges.where("src = 'amber' AND dst = 'kite'").count() == 5
