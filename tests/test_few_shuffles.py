@@ -3,7 +3,7 @@
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
-from textloom.plans import graph, learning, search
+from textloom.plans import graph, learning, ngrams, search
 from textloom.plans.corpus import Corpus
 
 
@@ -47,3 +47,9 @@ def test_word_graphs_come_from_saved_pairs(spark, folder):
     nodes, edges = graph.adjacency(Corpus(spark, folder))
     assert "Window" not in plan_of(nodes) and "Aggregate" not in plan_of(edges)
     assert edges.where("src = 'kite' AND dst = 'amber'").count() == edges.where("src = 'amber' AND dst = 'kite'").count() == 5
+
+
+def test_word_pairs_are_counted_by_number(spark, folder):
+    found = ngrams.line_cooccurrence_pairs(spark, folder)
+    assert "Aggregate [a#" in plan_of(found)
+    assert {tuple(r) for r in found.collect()} >= {("amber", "kite", 30), ("birch", "river", 30), ("kite", "river", 60)}
