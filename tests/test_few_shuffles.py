@@ -3,7 +3,7 @@
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
-from textloom.plans import graph, learning, ngrams, search
+from textloom.plans import graph, learning, ngrams, search, similarity
 from textloom.plans.corpus import Corpus
 
 
@@ -53,3 +53,14 @@ def test_word_pairs_are_counted_by_number(spark, folder):
     found = ngrams.line_cooccurrence_pairs(spark, folder)
     assert "Aggregate [a#" in plan_of(found)
     assert {tuple(r) for r in found.collect()} >= {("amber", "kite", 30), ("birch", "river", 30), ("kite", "river", 60)}
+
+
+def test_only_texts_without_a_word_set_are_compared_for_clusters(spark, tmp_path, monkeypatch):
+    long = [f"word{i} other{i}" for i in range(15)]
+    files = {1: ("plain", long), 2: ("plain", long), 3: ("plain", ["short"]), 4: ("plain", ["short"]), 5: ("plain", ["alone"])}
+    folder, compared = write_corpus(spark, str(tmp_path / "copies"), files), []
+    identical = similarity.identical_groups
+    monkeypatch.setattr(similarity, "identical_groups", lambda ls: compared.append(ls) or identical(ls))
+    found = {tuple(r) for r in similarity.duplicate_file_clusters(spark, folder).collect()}
+    assert found == {(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)}
+    assert {r.file_id for r in compared[0].select("file_id").collect()} == {3, 4, 5}
