@@ -64,3 +64,7 @@ def test_only_texts_without_a_word_set_are_compared_for_clusters(spark, tmp_path
     found = {tuple(r) for r in similarity.duplicate_file_clusters(spark, folder).collect()}
     assert found == {(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)}
     assert {r.file_id for r in compared[0].select("file_id").collect()} == {3, 4, 5}
+
+
+def test_signatures_come_from_saved_word_sets(spark, folder):
+    assert "regexp" not in plan_of(similarity.minhash_near_duplicate_files(spark, folder))
