@@ -5,6 +5,7 @@ import pytest
 from tests.corpus_builder import T0, write_corpus
 from textloom.plans import graph, learning, ngrams, search, similarity
 from textloom.plans.corpus import Corpus
+from textloom.sources import textfiles
 
 
 def plan_of(df):
@@ -68,3 +69,10 @@ def test_only_texts_without_a_word_set_are_compared_for_clusters(spark, tmp_path
 
 def test_signatures_come_from_saved_word_sets(spark, folder):
     assert "regexp" not in plan_of(similarity.minhash_near_duplicate_files(spark, folder))
+
+
+def test_folders_are_listed_by_few_tasks(spark, folder, monkeypatch):
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with textfiles.few_listing_tasks(spark):
+        assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) <= 16
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
