@@ -3,7 +3,7 @@
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
-from textloom.plans import graph, learning, ngrams, search, similarity
+from textloom.plans import graph, learning, lines, ngrams, search, similarity
 from textloom.plans.corpus import Corpus
 from textloom.sources import textfiles
 
@@ -76,3 +76,10 @@ def test_folders_are_listed_by_few_tasks(spark, folder, monkeypatch):
     with textfiles.few_listing_tasks(spark):
         assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) <= 16
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+
+
+def test_lines_are_made_once_for_two_writes(spark, folder, monkeypatch):
+    written, write = [], textfiles.write_text_per_file
+    monkeypatch.setattr(textfiles, "write_text_per_file", lambda ls, *a, **k: written.append(ls) or write(ls, *a, **k))
+    assert lines.write_lines_roundtrip(spark, folder).count() == 60
+    assert len(written) == 2 and not any("Window" in plan_of(ls) for ls in written)
