@@ -6,8 +6,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from textloom.llm import packing
 from textloom.llm.license_scan import scan_licenses
 from textloom.llm.packing import fullest, pack_documents
 from textloom.llm.source_mixing import mix_sources, mixed_rows
@@ -113,3 +115,15 @@ def test_fullest_choice_is_the_best_sum():
         chosen = fullest(counts, room)
         assert sum(k * n for k, n in chosen.items()) == max(s for s in sums if s <= room)
         assert all(n <= counts[k] for k, n in chosen.items())
+
+
+def test_encoding_remembers_few_words(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    texts = [f" Often  Ünder\tit's (w{chr(97 + i % 26)}{chr(97 + i // 26)}) {i}th,\u00a0end. " for i in range(200)]
+    found = [words.encode(pa.array(texts[i:i + 2], pa.large_string())) for i in range(0, 200, 2)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for pair in found for ids in pair] == [e.ids for e in expected]
+    assert len(words._ids) + len(words._older) < 200
