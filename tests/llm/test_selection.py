@@ -127,3 +127,25 @@ def test_encoding_remembers_few_words(monkeypatch):
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for pair in found for ids in pair] == [e.ids for e in expected]
     assert len(words._ids) + len(words._older) < 200
+
+
+def test_few_new_words_are_encoded_at_a_time(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "NEW_WORDS", 7)
+    with open(path, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    given = []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(sum(len(t.split()) for t in texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words._tokenizer, words._plain = Watched(words._tokenizer), Watched(words._plain)
+    text = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)} {i}th" for i in range(100))
+    found = np.frombuffer(words.encode(pa.array([text], pa.large_string()))[0], "<u4").tolist()
+    assert found == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert max(given) == 7 and sum(given) == 200
