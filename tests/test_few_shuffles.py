@@ -1,5 +1,7 @@
 """Jobs shuffle their text once, however often they read what comes of it."""
 
+import re
+
 import pytest
 
 from tests.corpus_builder import T0, write_corpus
@@ -36,6 +38,13 @@ def test_topics_are_found_from_saved_terms(spark, folder):
     assert "Aggregate" not in plan_of(learning.lda_topics(spark, folder, k=2))
 
 
+def test_places_travel_with_the_number_of_their_query(spark, folder):
+    found = search.proximity_lookup(spark, folder)
+    assert found.count() == 10 * 11
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(query_id" in plan and not re.search(r"hashpartitioning\(query#\d+, file_id", plan)
+
+
 def test_scores_are_summed_where_the_words_of_a_file_are(spark, folder):
     found = search.ranked_search(spark, folder)
     found.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.corpus_builder import T0, write_corpus
 from textloom.operators.vocabulary import words_matching, words_within
-from textloom.plans import index
+from textloom.plans import index, search
 from textloom.plans.corpus import Corpus
 from textloom.plans.search import asked_words, closest_places, misspelt_lookups, searchable_words
 
@@ -73,6 +73,22 @@ def test_closest_places(spark):
     assert sorted(map(tuple, found)) == sorted(wanted)
 
 
+def test_closest_places_reach_across_stretches_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(search, "BUCKET_WIDTH", 4)
+    pick = random.Random(7)
+    files = {f: [pick.choice("abcdxxxxxxxx") for _ in range(n)] for f, n in enumerate([3, 40, 90])}
+    queries = {5: ["a", "b", "c"], 6: ["d", "a"], 7: ["a", "missing"]}
+    wanted = []
+    for k, q in queries.items():
+        for f, words in files.items():
+            runs = {(i, j) for i in range(len(words)) for j in range(i, len(words)) if set(q) <= set(words[i:j + 1])}
+            wanted += [(k, f, i, j) for i, j in runs if (i + 1, j) not in runs and (i, j - 1) not in runs]
+    table = spark.createDataFrame([(f, i, w) for f, words in files.items() for i, w in enumerate(words)],
+                                  "file_id long, pos long, word string")
+    asked = spark.createDataFrame(list(queries.items()), "query_id long, query array<string>")
+    assert sorted(map(tuple, closest_places(table, asked, "query_id").collect())) == sorted(wanted)
+
+
 @pytest.mark.parametrize("job", [index.phrase_lookup, index.lookup_all_terms, index.lookup_postings])
 def test_a_word_asked_often_is_looked_up_once(spark, tmp_path, capsys, job):
     """The lookups are listed last, so that no shuffle carries each place once per lookup."""
